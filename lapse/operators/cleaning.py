@@ -37,11 +37,11 @@ def _integer(df: DataFrame, name: str):
     return F.col(name).cast("bigint")
 
 
-def clean_table(df: DataFrame, contract: Contract = TELECOM) -> DataFrame:
+def clean_table(df: DataFrame, contract: Contract = TELECOM, keep=()) -> DataFrame:
     """Typed clean table: the optional numeric filled with 0.0, the senior
     flag recoded to No/Yes, NaN charges to null. Rows, column order and
-    every other value are kept as they are."""
-    out = []
+    every other value are kept as they are; ``keep`` columns lead."""
+    out = [F.col(k) for k in keep]
     for f in contract.fields:
         name = f.name
         if dtype_of(df, name) is None:
@@ -91,10 +91,11 @@ def feature_columns(contract: Contract = TELECOM) -> dict:
     }
 
 
-def engineer_features(clean: DataFrame, contract: Contract = TELECOM) -> DataFrame:
-    """Append the seven derived features after the contract columns."""
+def engineer_features(clean: DataFrame, contract: Contract = TELECOM, keep=()) -> DataFrame:
+    """Append the seven derived features after the contract columns;
+    ``keep`` columns lead."""
     feats = feature_columns(contract)
-    return clean.select(*[F.col(n) for n in contract.names], *[c.alias(n) for n, c in feats.items()])
+    return clean.select(*[F.col(k) for k in keep], *[F.col(n) for n in contract.names], *[c.alias(n) for n, c in feats.items()])
 
 
 def check_column_set(df: DataFrame, contract: Contract = TELECOM) -> None:
