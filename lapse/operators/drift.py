@@ -9,8 +9,6 @@ per ``(feature, side, value)``. Checks are graded with ``>=`` limits.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,32 +138,3 @@ def overall_status(checks: DataFrame) -> DataFrame:
         F.coalesce("warn", F.lit(0)).cast("bigint").alias("warn"),
         F.coalesce("alert", F.lit(0)).cast("bigint").alias("alert"),
     )
-
-
-def psi_of_values(reference, current, bins: int = 10) -> float:
-    """Plain-Python PSI of two small lists, used to cross-check the Spark
-    operator in tests."""
-    ref = sorted(x for x in reference if x is not None and not math.isnan(x))
-    cur = [x for x in current if x is not None and not math.isnan(x)]
-
-    def quantile(q):
-        pos = q * (len(ref) - 1)
-        lo = math.floor(pos)
-        hi = min(lo + 1, len(ref) - 1)
-        return ref[lo] + (ref[hi] - ref[lo]) * (pos - lo)
-
-    edges = sorted(set(quantile(i / bins) for i in range(bins + 1)))
-    if len(edges) == 1:
-        return 0.0 if cur and edges[0] == min(cur) else 0.5
-    inner = edges[1:-1]
-
-    def bin_of(x):
-        return sum(1 for e in inner if e <= x)
-
-    k = len(edges) - 1
-    total = 0.0
-    for b in range(k):
-        r = sum(1 for x in ref if bin_of(x) == b) / len(ref) + EPSILON
-        c = (sum(1 for x in cur if bin_of(x) == b) / len(cur) if cur else 0.0) + EPSILON
-        total += (r - c) * math.log(r / c)
-    return total
