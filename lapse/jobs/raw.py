@@ -79,3 +79,30 @@ def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return _engineer_features(_clean_table(_extract(spark, base_dir), TELECOM), TELECOM)
+
+
+# Reference SQL (DuckDB) restating each result over the raw tables. -------
+
+_REPEATS = (
+    "count(*) - count(DISTINCT customerID) - CASE WHEN count(*) FILTER (WHERE customerID IS NULL) > 0 THEN 1 ELSE 0 END"
+)
+_DUPLICATES = "(SELECT count(*) FROM churn_extract) - (SELECT count(*) FROM (SELECT DISTINCT * FROM churn_extract))"
+
+CHECK_IDS_SQL = f"""WITH t AS (
+  SELECT {_REPEATS} AS repeats,
+         count(*) FILTER (WHERE customerID IS NULL OR NOT regexp_full_match(customerID, '[0-9]{{4}}-[A-Z]{{5}}')) AS malformed
+  FROM churn_extract)
+SELECT repeats, malformed, repeats = 0 AND malformed = 0 AS passed FROM t"""
+
+CHECK_DUPLICATE_ROWS_SQL = f"""SELECT (SELECT count(*) FROM churn_extract) AS rows, {_DUPLICATES} AS duplicate_rows,
+       {_DUPLICATES} = 0 AS passed"""
+
+CHECK_CONDITIONAL_NULL_SQL = """WITH m AS (
+  SELECT TotalCharges IS NULL OR regexp_full_match(TotalCharges, '\\s*') AS missing, tenure FROM churn_extract)
+SELECT count(*) FILTER (WHERE missing) AS missing_total,
+       count(*) FILTER (WHERE missing AND (tenure IS NULL OR tenure <> 0)) AS disallowed,
+       count(*) FILTER (WHERE missing AND (tenure IS NULL OR tenure <> 0)) = 0 AS passed
+FROM m"""
+
+AUDIT_OVERVIEW_SQL = f"""SELECT (SELECT count(*) FROM churn_extract) AS rows, CAST(21 AS INTEGER) AS columns,
+       {_DUPLICATES} AS duplicate_rows, (SELECT {_REPEATS} FROM churn_extract) AS repeated_ids"""
