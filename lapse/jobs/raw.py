@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapse.contract import TELECOM
+from lapse.jobs.sqlparts import CLEAN_CTE, FEATURES_CTE, TOTAL_MISSING, TOTAL_UNPARSABLE, coherence_sql, number_sql, sql_list
 from lapse.operators import audit, quality
 from lapse.operators.cleaning import clean_table as _clean_table
 from lapse.operators.cleaning import engineer_features as _engineer_features
@@ -106,3 +107,89 @@ FROM m"""
 
 AUDIT_OVERVIEW_SQL = f"""SELECT (SELECT count(*) FROM churn_extract) AS rows, CAST(21 AS INTEGER) AS columns,
        {_DUPLICATES} AS duplicate_rows, (SELECT {_REPEATS} FROM churn_extract) AS repeated_ids"""
+
+_CONTRACT_ROWS = ", ".join(f"({i + 1}, '{n}')" for i, n in enumerate(TELECOM.names))
+
+CHECK_SCHEMA_SQL = f"""WITH expected(position, expected) AS (VALUES {_CONTRACT_ROWS}),
+actual AS (SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS actual
+           FROM information_schema.columns WHERE table_name = 'churn_extract')
+SELECT CAST(coalesce(e.position, a.position) AS INTEGER) AS position, e.expected, a.actual,
+       coalesce(e.expected = a.actual, false) AS matches
+FROM expected e FULL OUTER JOIN actual a ON e.position = a.position"""
+
+CHECK_DOMAINS_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{f.name}' AS "column",
+       list_sort(list_distinct(coalesce(list({f.name}) FILTER (WHERE {f.name} NOT IN ({sql_list(f.allowed)})), []))) AS unexpected,
+       count(*) FILTER (WHERE {f.name} NOT IN ({sql_list(f.allowed)})) AS unexpected_rows,
+       count(*) FILTER (WHERE {f.name} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {f.name} NOT IN ({sql_list(f.allowed)})) = 0 AND count(*) FILTER (WHERE {f.name} IS NULL) = 0 AS passed
+FROM churn_extract"""
+    for f in TELECOM.domain_fields
+)
+
+
+def _numeric_check(name: str, lo, hi, nullable: bool, text: bool, fractional: bool) -> str:
+    if text:
+        value = number_sql(name)
+        unparsable = TOTAL_UNPARSABLE.replace("TotalCharges", name)
+        missing = f"({TOTAL_MISSING.replace('TotalCharges', name)} OR {unparsable})"
+    else:
+        value = f"(CASE WHEN isnan({name}) THEN NULL ELSE {name} END)" if fractional else name
+        unparsable = "false"
+        missing = f"({name} IS NULL OR isnan({name}))" if fractional else f"({name} IS NULL)"
+    below = f"{value} < {lo}" if lo is not None else "false"
+    above = f"{value} > {hi}" if hi is not None else "false"
+    missing_ok = "true" if nullable else f"count(*) FILTER (WHERE {missing}) = 0"
+    return f"""SELECT '{name}' AS "column", count(*) FILTER (WHERE {unparsable}) AS unparsable,
+       count(*) FILTER (WHERE {missing}) AS missing, count(*) FILTER (WHERE {below}) AS below_min,
+       count(*) FILTER (WHERE {above}) AS above_max,
+       count(*) FILTER (WHERE {unparsable}) = 0 AND count(*) FILTER (WHERE {below}) = 0
+         AND count(*) FILTER (WHERE {above}) = 0 AND {missing_ok} AS passed
+FROM churn_extract"""
+
+
+CHECK_NUMERIC_SQL = "\nUNION ALL ".join(
+    [
+        _numeric_check("SeniorCitizen", 0, 1, False, False, False),
+        _numeric_check("tenure", 0, 72, False, False, False),
+        _numeric_check("MonthlyCharges", 18.25, 118.75, False, False, True),
+        _numeric_check("TotalCharges", 0, None, True, True, False),
+    ]
+)
+
+CHECK_COHERENCE_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{r.field}' AS field, '{r.depends_on}' AS depends_on, count(*) FILTER (WHERE {coherence_sql(r)}) AS violations,
+       count(*) FILTER (WHERE {coherence_sql(r)}) = 0 AS passed FROM churn_extract"""
+    for r in TELECOM.coherence
+)
+
+AUDIT_CROSS_FIELD_SQL = (
+    "\nUNION ALL ".join(
+        f"SELECT '{r.field}/{r.depends_on}' AS \"check\", count(*) FILTER (WHERE {coherence_sql(r)}) AS rows FROM churn_extract"
+        for r in TELECOM.coherence
+    )
+    + f"""
+UNION ALL SELECT 'TotalCharges missing, tenure 0', count(*) FILTER (WHERE {TOTAL_MISSING} AND tenure = 0) FROM churn_extract
+UNION ALL SELECT 'TotalCharges missing, tenure not 0', count(*) FILTER (WHERE {TOTAL_MISSING} AND (tenure IS NULL OR tenure <> 0)) FROM churn_extract"""
+)
+
+
+def _null_count(name: str) -> str:
+    if name == "TotalCharges":
+        return f"{number_sql(name)} IS NULL"
+    if name == "MonthlyCharges":
+        return f"({name} IS NULL OR isnan({name}))"
+    return f"{name} IS NULL"
+
+
+NULL_PROFILE_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{n}' AS "column", count(*) FILTER (WHERE {_null_count(n)}) AS nulls,
+       CASE WHEN count(*) > 0 THEN 100.0::DOUBLE * count(*) FILTER (WHERE {_null_count(n)}) / count(*) END AS pct FROM churn_extract"""
+    for n in TELECOM.names
+)
+
+PARSE_NUMERIC_SQL = f"SELECT customerID, TotalCharges AS raw, {number_sql('TotalCharges')} AS value FROM churn_extract"
+
+CLEAN_TABLE_SQL = f"WITH {CLEAN_CTE}\nSELECT * FROM clean"
+
+ENGINEER_FEATURES_SQL = f"WITH {FEATURES_CTE}\nSELECT * FROM features"

@@ -61,3 +61,18 @@ def long_union(source: str, columns, value_type: str = "VARCHAR", extra: str = "
 
 CATEGORICALS = list(TELECOM.profiled_categoricals)
 NUMERICS = list(PROFILED_NUMERICS)
+
+
+def sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def coherence_sql(rule) -> str:
+    """A row violates a dependency rule when the two exact tests differ."""
+    return (
+        f"coalesce({rule.field} = '{rule.not_applicable}', false) <> coalesce({rule.depends_on} = '{rule.off_value}', false)"
+    )
+
+
+TOTAL_MISSING = "(TotalCharges IS NULL OR regexp_full_match(TotalCharges, '\\s*'))"
+TOTAL_UNPARSABLE = f"(NOT {TOTAL_MISSING} AND NOT regexp_full_match(TotalCharges, '{NUMBER_RE}'))"

@@ -8,6 +8,15 @@ CASES = [
     ("check_duplicate_rows", raw.CHECK_DUPLICATE_ROWS_SQL),
     ("check_conditional_null", raw.CHECK_CONDITIONAL_NULL_SQL),
     ("audit_overview", raw.AUDIT_OVERVIEW_SQL),
+    ("check_schema", raw.CHECK_SCHEMA_SQL),
+    ("check_domains", raw.CHECK_DOMAINS_SQL),
+    ("check_numeric", raw.CHECK_NUMERIC_SQL),
+    ("check_coherence", raw.CHECK_COHERENCE_SQL),
+    ("audit_cross_field", raw.AUDIT_CROSS_FIELD_SQL),
+    ("null_profile", raw.NULL_PROFILE_SQL),
+    ("parse_numeric", raw.PARSE_NUMERIC_SQL),
+    ("clean_table", raw.CLEAN_TABLE_SQL),
+    ("engineer_features", raw.ENGINEER_FEATURES_SQL),
 ]
 
 
