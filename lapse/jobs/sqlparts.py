@@ -76,3 +76,84 @@ def coherence_sql(rule) -> str:
 
 TOTAL_MISSING = "(TotalCharges IS NULL OR regexp_full_match(TotalCharges, '\\s*'))"
 TOTAL_UNPARSABLE = f"(NOT {TOTAL_MISSING} AND NOT regexp_full_match(TotalCharges, '{NUMBER_RE}'))"
+
+
+FEATURE_COLUMNS = ", ".join(list(TELECOM.names) + [
+    "tenure_bin", "is_new_client", "is_month_to_month", "is_electronic_check", "is_fiber_optic",
+    "addon_missing_count", "avg_monthly_charge_hist",
+])
+
+
+def _quota_ctes(prefix: str, source: str, total_expr: str) -> str:
+    """CTEs sharing a quota among classes by largest remainder (positives
+    first on a tie); ``{prefix}q2`` holds ``(Churn, quota)``."""
+    return f"""{prefix}tot AS (SELECT count(*) AS n, {total_expr} AS q FROM {source}),
+{prefix}cls AS (SELECT Churn, count(*) AS c FROM {source} GROUP BY 1),
+{prefix}q1 AS (SELECT Churn, floor(q * c / n) AS base, q * c / n - floor(q * c / n) AS frac, q FROM {prefix}cls, {prefix}tot),
+{prefix}q2 AS (SELECT Churn, base + CASE WHEN row_number() OVER (ORDER BY frac DESC, CASE WHEN Churn = 'Yes' THEN 0 ELSE 1 END)
+                                   <= q - sum(base) OVER () THEN 1 ELSE 0 END AS quota FROM {prefix}q1)"""
+
+
+SPLIT_CTE = (
+    FEATURES_CTE
+    + f""",
+lab AS (SELECT *, md5('42:' || coalesce(customerID, '')) AS d1, md5('43:' || coalesce(customerID, '')) AS d2
+        FROM features WHERE Churn IN ('Yes', 'No')),
+{_quota_ctes('t', 'lab', 'ceil(0.15::DOUBLE * count(*))')},
+t_ranked AS (SELECT lab.*, row_number() OVER (PARTITION BY lab.Churn ORDER BY d1) <= tq2.quota AS is_test
+             FROM lab JOIN tq2 USING (Churn)),
+rest AS (SELECT * FROM t_ranked WHERE NOT is_test),
+{_quota_ctes('v', 'rest', 'ceil(count(*) * (0.15::DOUBLE / 0.85::DOUBLE))')},
+v_ranked AS (SELECT rest.*, row_number() OVER (PARTITION BY rest.Churn ORDER BY d2) <= vq2.quota AS is_val
+             FROM rest JOIN vq2 USING (Churn)),
+splitrows AS (
+  SELECT {FEATURE_COLUMNS}, 'test' AS split FROM t_ranked WHERE is_test
+  UNION ALL
+  SELECT {FEATURE_COLUMNS}, CASE WHEN is_val THEN 'validation' ELSE 'train' END AS split FROM v_ranked)"""
+)
+
+
+def metric_ctes(source: str, prefix: str = "m") -> str:
+    """CTEs computing every metric from ``source(s double, y int)``; the last
+    one, ``{prefix}_all``, has one row with all metric columns."""
+    return f"""{prefix}_g AS (SELECT s, sum(y)::DOUBLE AS pos, (count(*) - sum(y))::DOUBLE AS neg FROM {source} GROUP BY s),
+{prefix}_c AS (SELECT pos, neg,
+                 sum(pos) OVER (ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+                 sum(neg) OVER (ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp FROM {prefix}_g),
+{prefix}_r AS (SELECT coalesce(sum(pos), 0) AS p, coalesce(sum(neg), 0) AS n, sum(neg * (tp - pos / 2.0)) AS roc,
+                      sum(CASE WHEN tp + fp > 0 THEN pos * tp / (tp + fp) ELSE 0 END) AS ap FROM {prefix}_c),
+{prefix}_k AS (SELECT count(*) FILTER (WHERE s >= 0.5 AND y = 1) AS tp, count(*) FILTER (WHERE s >= 0.5 AND y = 0) AS fp,
+                      count(*) FILTER (WHERE s < 0.5 AND y = 1) AS fn, count(*) FILTER (WHERE s < 0.5 AND y = 0) AS tn FROM {source}),
+{prefix}_all AS (
+  SELECT CAST(p + n AS BIGINT) AS rows, CAST(p AS BIGINT) AS positives,
+         CASE WHEN p > 0 AND n > 0 THEN roc / (p * n) END AS auc_roc,
+         CASE WHEN p > 0 THEN ap / p END AS auc_pr,
+         CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) ELSE 0.0 END AS recall_pos,
+         CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0.0 END AS precision_pos,
+         CASE WHEN tp + fn > 0 AND tp + fp > 0 AND tp > 0
+              THEN 2.0 * (tp::DOUBLE / (tp + fp)) * (tp::DOUBLE / (tp + fn)) / ((tp::DOUBLE / (tp + fp)) + (tp::DOUBLE / (tp + fn)))
+              ELSE 0.0 END AS f1_pos,
+         CASE WHEN tp + fp + fn + tn > 0 THEN (tp + tn)::DOUBLE / (tp + fp + fn + tn) ELSE 0.0 END AS accuracy,
+         CAST(tp AS BIGINT) AS true_positive, CAST(fp AS BIGINT) AS false_positive,
+         CAST(fn AS BIGINT) AS false_negative, CAST(tn AS BIGINT) AS true_negative
+  FROM {prefix}_r, {prefix}_k)"""
+
+
+LABELLED_STORE_CTE = """latest AS (
+  SELECT customerID, churned FROM (
+    SELECT customerID, churned,
+           row_number() OVER (PARTITION BY customerID ORDER BY observed_at DESC, outcome_id DESC) AS rn
+    FROM churn_outcomes WHERE churned IN ('Yes', 'No')) WHERE rn = 1),
+labelled AS (
+  SELECT CAST(p.churn_prob AS DOUBLE) AS s, CASE WHEN l.churned = 'Yes' THEN 1 ELSE 0 END AS y
+  FROM prediction_store p JOIN latest l ON p.customer_id = l.customerID)"""
+
+# The fixed test scorer's inputs and logit, as SQL over feature rows.
+S0_INPUTS = (
+    ("is_month_to_month", "CASE WHEN is_month_to_month = 'Yes' THEN 1.0 ELSE 0.0 END", 1.1),
+    ("is_fiber_optic", "CASE WHEN is_fiber_optic = 'Yes' THEN 1.0 ELSE 0.0 END", 0.7),
+    ("is_electronic_check", "CASE WHEN is_electronic_check = 'Yes' THEN 1.0 ELSE 0.0 END", 0.5),
+    ("tenure", "coalesce(CAST(tenure AS DOUBLE), 0.0)", -0.035),
+    ("MonthlyCharges", "coalesce(CAST(MonthlyCharges AS DOUBLE), 0.0)", 0.012),
+)
+S0_LOGIT = "(-1.5 + " + " + ".join(f"({w}) * ({e})" for _, e, w in S0_INPUTS) + ")"
