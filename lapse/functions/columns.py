@@ -98,6 +98,16 @@ def count_if(condition: Column) -> Column:
     return F.sum(F.when(condition, 1).otherwise(0)).cast("bigint")
 
 
+def unstack(wide: DataFrame, rows) -> DataFrame:
+    """One output row per entry of ``rows`` (each a list of aliased columns
+    over the one-row table ``wide``).
+
+    The rows are built as one array of structs and exploded, so the
+    aggregation behind ``wide`` is planned and run once; a union of one
+    select per output row would plan it once per row."""
+    return wide.select(F.inline(F.array(*[F.struct(*r) for r in rows])))
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, null when den is zero or null."""
     return F.when(den != 0, num / den)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,7 @@ from lapse.functions.columns import (
     is_unparsable,
     matches,
     numeric_value,
+    unstack,
 )
 
 
@@ -65,8 +66,7 @@ def check_domains(df: DataFrame, contract: Contract = TELECOM) -> DataFrame:
     """Per closed-set column: unexpected values (sorted), rows holding
     them, null rows, and whether the column passes."""
     present = [f for f in contract.domain_fields if dtype_of(df, f.name) is not None]
-    absent = [f for f in contract.domain_fields if dtype_of(df, f.name) is None]
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in present:
         c = F.col(f.name).cast("string")
         bad = c.isNotNull() & ~c.isin(*f.allowed)
@@ -75,82 +75,70 @@ def check_domains(df: DataFrame, contract: Contract = TELECOM) -> DataFrame:
             count_if(bad).alias(f"{f.name}__r"),
             count_if(c.isNull()).alias(f"{f.name}__n"),
         ]
-    parts = []
-    if present:
-        wide = df.agg(*aggs)
-        for f in present:
-            parts.append(
-                wide.select(
-                    F.lit(f.name).alias("column"),
-                    F.col(f"{f.name}__u").alias("unexpected"),
-                    F.col(f"{f.name}__r").alias("unexpected_rows"),
-                    F.col(f"{f.name}__n").alias("nulls"),
-                    ((F.col(f"{f.name}__r") == 0) & (F.col(f"{f.name}__n") == 0)).alias("passed"),
-                )
-            )
-    schema = "column string, unexpected array<string>, unexpected_rows bigint, nulls bigint, passed boolean"
-    if absent:
-        parts.append(_spark(df).createDataFrame([(f.name, None, None, None, False) for f in absent], schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = []
+    for f in contract.domain_fields:
+        if f in present:
+            u, r, n = (F.col(f"{f.name}__{k}") for k in ("u", "r", "n"))
+            passed = (r == 0) & (n == 0)
+        else:
+            u, r, n = F.lit(None).cast("array<string>"), F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
+            passed = F.lit(False)
+        rows.append(
+            [
+                F.lit(f.name).alias("column"),
+                u.alias("unexpected"),
+                r.cast("bigint").alias("unexpected_rows"),
+                n.cast("bigint").alias("nulls"),
+                passed.alias("passed"),
+            ]
+        )
+    return unstack(df.agg(*aggs), rows)
 
 
 # R3 ---------------------------------------------------------------------
 
 
+def _numeric_terms(df: DataFrame, f) -> dict[str, Column]:
+    """Row predicates of R3 for one present numeric column."""
+    v = numeric_value(df, f.name)
+    unparsable = is_unparsable(df, f.name)
+    below = v < f.minimum if f.minimum is not None else F.lit(False)
+    above = v > f.maximum if f.maximum is not None else F.lit(False)
+    return {
+        "p": unparsable,
+        "m": is_missing(df, f.name) | unparsable,
+        "lo": F.coalesce(below, F.lit(False)),
+        "hi": F.coalesce(above, F.lit(False)),
+    }
+
+
 def check_numeric(df: DataFrame, contract: Contract = TELECOM) -> DataFrame:
     """Per numeric column: unparsable, missing, below-minimum and
     above-maximum counts, and whether the column passes."""
     present = [f for f in contract.numeric_fields if dtype_of(df, f.name) is not None]
-    absent = [f for f in contract.numeric_fields if dtype_of(df, f.name) is None]
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in present:
-        v = numeric_value(df, f.name)
-        unparsable = is_unparsable(df, f.name)
-        missing = is_missing(df, f.name) | unparsable
-        below = v < f.minimum if f.minimum is not None else F.lit(False)
-        above = v > f.maximum if f.maximum is not None else F.lit(False)
-        aggs += [
-            count_if(unparsable).alias(f"{f.name}__p"),
-            count_if(missing).alias(f"{f.name}__m"),
-            count_if(F.coalesce(below, F.lit(False))).alias(f"{f.name}__lo"),
-            count_if(F.coalesce(above, F.lit(False))).alias(f"{f.name}__hi"),
-        ]
-    parts = []
-    if present:
-        wide = df.agg(*aggs)
-        for f in present:
+        aggs += [count_if(pred).alias(f"{f.name}__{k}") for k, pred in _numeric_terms(df, f).items()]
+    rows = []
+    for f in contract.numeric_fields:
+        if f in present:
             p, m, lo, hi = (F.col(f"{f.name}__{k}") for k in ("p", "m", "lo", "hi"))
             missing_ok = F.lit(True) if f.nullable else (m == 0)
-            parts.append(
-                wide.select(
-                    F.lit(f.name).alias("column"),
-                    p.alias("unparsable"),
-                    m.alias("missing"),
-                    lo.alias("below_min"),
-                    hi.alias("above_max"),
-                    ((p == 0) & (lo == 0) & (hi == 0) & missing_ok).alias("passed"),
-                )
-            )
-    schema = "column string, unparsable bigint, missing bigint, below_min bigint, above_max bigint, passed boolean"
-    if absent:
-        parts.append(_spark(df).createDataFrame([(f.name, None, None, None, None, False) for f in absent], schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def numeric_violations(result: DataFrame, contract: Contract = TELECOM) -> DataFrame:
-    """R3's violation count from ``check_numeric`` rows."""
-    nullable = [f.name for f in contract.numeric_fields if f.nullable]
-    missing_counted = F.when(F.col("column").isin(*nullable) if nullable else F.lit(False), F.lit(0)).otherwise(F.col("missing"))
-    return result.agg(
-        F.sum(F.col("unparsable") + F.col("below_min") + F.col("above_max") + missing_counted).cast("bigint").alias("violations"),
-        F.bool_and("passed").alias("passed"),
-    )
+            passed = (p == 0) & (lo == 0) & (hi == 0) & missing_ok
+        else:
+            p = m = lo = hi = F.lit(None).cast("bigint")
+            passed = F.lit(False)
+        rows.append(
+            [
+                F.lit(f.name).alias("column"),
+                p.alias("unparsable"),
+                m.alias("missing"),
+                lo.alias("below_min"),
+                hi.alias("above_max"),
+                passed.alias("passed"),
+            ]
+        )
+    return unstack(df.agg(*aggs), rows)
 
 
 # R4 ---------------------------------------------------------------------
@@ -204,26 +192,20 @@ def check_coherence(df: DataFrame, contract: Contract = TELECOM) -> DataFrame:
     """Per dependency rule: rows whose not-applicable value disagrees with
     the service it depends on."""
     rules = [r for r in contract.coherence if dtype_of(df, r.field) is not None and dtype_of(df, r.depends_on) is not None]
-    missing = [r for r in contract.coherence if r not in rules]
-    parts = []
-    if rules:
-        wide = df.agg(*[count_if(coherence_violation(r)).alias(f"r{i}") for i, r in enumerate(rules)])
-        for i, r in enumerate(rules):
-            parts.append(
-                wide.select(
-                    F.lit(r.field).alias("field"),
-                    F.lit(r.depends_on).alias("depends_on"),
-                    F.col(f"r{i}").alias("violations"),
-                    (F.col(f"r{i}") == 0).alias("passed"),
-                )
-            )
-    if missing:
-        schema = "field string, depends_on string, violations bigint, passed boolean"
-        parts.append(_spark(df).createDataFrame([(r.field, r.depends_on, None, False) for r in missing], schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs += [count_if(coherence_violation(r)).alias(f"r{i}") for i, r in enumerate(rules)]
+    rows = []
+    for r in contract.coherence:
+        v = F.col(f"r{rules.index(r)}") if r in rules else F.lit(None).cast("bigint")
+        rows.append(
+            [
+                F.lit(r.field).alias("field"),
+                F.lit(r.depends_on).alias("depends_on"),
+                v.alias("violations"),
+                F.coalesce(v == 0, F.lit(False)).alias("passed"),
+            ]
+        )
+    return unstack(df.agg(*aggs), rows)
 
 
 # R7 ---------------------------------------------------------------------
@@ -249,98 +231,138 @@ def check_conditional_null(df: DataFrame, contract: Contract = TELECOM) -> DataF
 
 # Gate -------------------------------------------------------------------
 
+DUPLICATE_ROWS = "duplicate_rows"
+ID_REPEATS = "id_repeats"
+
+
+@dataclass(frozen=True)
+class Terms:
+    """What a rule counts on one table.
+
+    ``predicates`` are row conditions; each row meeting one adds a
+    violation. ``measures`` name repeat counts the gate computes once for
+    all rules (``duplicate_rows``, ``id_repeats``). ``constant`` adds fixed
+    violations found from the schema alone. A rule is ``complete`` when
+    every column it needs is present; an incomplete rule fails, and has no
+    count at all when it could count nothing."""
+
+    predicates: tuple = ()
+    measures: tuple = ()
+    constant: int = 0
+    complete: bool = True
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A gate rule: id, name and a function giving one row
-    ``(violations bigint, passed boolean)``."""
+    """A gate rule: id, name and a function giving its ``Terms``. A rule
+    passes when it is complete and counts no violation."""
 
     rule: str
     name: str
-    summarise: Callable[[DataFrame, Contract], DataFrame]
+    terms: Callable[[DataFrame, Contract], Terms]
 
 
-def _schema_rule(df, contract):
-    return check_schema(df, contract).agg(
-        count_if(~F.col("matches")).alias("violations"), F.bool_and("matches").alias("passed")
+def _schema_terms(df, contract):
+    expected, actual = contract.names, df.columns
+    mismatched = sum(
+        1 for i in range(max(len(expected), len(actual))) if i >= len(expected) or i >= len(actual) or expected[i] != actual[i]
     )
+    return Terms(constant=mismatched)
 
 
-def _domain_rule(df, contract):
-    return check_domains(df, contract).agg(
-        F.sum(F.col("unexpected_rows") + F.col("nulls")).cast("bigint").alias("violations"),
-        F.bool_and("passed").alias("passed"),
-    )
+def _domain_terms(df, contract):
+    present = [f for f in contract.domain_fields if dtype_of(df, f.name) is not None]
+    preds = []
+    for f in present:
+        c = F.col(f.name).cast("string")
+        preds += [c.isNotNull() & ~c.isin(*f.allowed), c.isNull()]
+    return Terms(predicates=tuple(preds), complete=len(present) == len(contract.domain_fields))
 
 
-def _numeric_rule(df, contract):
-    return numeric_violations(check_numeric(df, contract), contract)
+def _numeric_terms_of_rule(df, contract):
+    present = [f for f in contract.numeric_fields if dtype_of(df, f.name) is not None]
+    preds = []
+    for f in present:
+        t = _numeric_terms(df, f)
+        preds += [t["p"], t["lo"], t["hi"]] + ([] if f.nullable else [t["m"]])
+    return Terms(predicates=tuple(preds), complete=len(present) == len(contract.numeric_fields))
 
 
-def _id_rule(df, contract):
+def _id_terms(df, contract):
     if dtype_of(df, contract.id_column) is None:
-        return _absent(df)
-    return check_ids(df, contract).select((F.col("repeats") + F.col("malformed")).alias("violations"), "passed")
+        return Terms(complete=False)
+    return Terms(predicates=(~matches(F.col(contract.id_column), contract.id_pattern),), measures=(ID_REPEATS,))
 
 
-def _duplicate_rule(df, contract):
-    return check_duplicate_rows(df).select(F.col("duplicate_rows").alias("violations"), "passed")
+def _duplicate_terms(df, contract):
+    return Terms(measures=(DUPLICATE_ROWS,))
 
 
-def _coherence_rule(df, contract):
-    return check_coherence(df, contract).agg(
-        F.sum("violations").cast("bigint").alias("violations"), F.bool_and("passed").alias("passed")
-    )
-
-
-def _conditional_rule(df, contract):
-    return check_conditional_null(df, contract).select(F.col("disallowed").alias("violations"), "passed")
+def _coherence_terms(df, contract):
+    rules = [r for r in contract.coherence if dtype_of(df, r.field) is not None and dtype_of(df, r.depends_on) is not None]
+    return Terms(predicates=tuple(coherence_violation(r) for r in rules), complete=len(rules) == len(contract.coherence))
 
 
-def _absent(df):
-    return _spark(df).createDataFrame([(None, False)], "violations bigint, passed boolean")
+def _conditional_terms(df, contract):
+    if dtype_of(df, contract.optional_column) is None or dtype_of(df, contract.condition_column) is None:
+        return Terms(complete=False)
+    _, disallowed = conditional_null_columns(df, contract)
+    return Terms(predicates=(disallowed,))
 
 
 DEFAULT_RULES = (
-    Rule("R1", "schema", _schema_rule),
-    Rule("R2", "domains", _domain_rule),
-    Rule("R3", "numeric", _numeric_rule),
-    Rule("R4", "ids", _id_rule),
-    Rule("R5", "duplicate_rows", _duplicate_rule),
-    Rule("R6", "coherence", _coherence_rule),
-    Rule("R7", "conditional_null", _conditional_rule),
+    Rule("R1", "schema", _schema_terms),
+    Rule("R2", "domains", _domain_terms),
+    Rule("R3", "numeric", _numeric_terms_of_rule),
+    Rule("R4", "ids", _id_terms),
+    Rule("R5", "duplicate_rows", _duplicate_terms),
+    Rule("R6", "coherence", _coherence_terms),
+    Rule("R7", "conditional_null", _conditional_terms),
 )
 
 
 def quality_gate(df: DataFrame, contract: Contract = TELECOM, rules=DEFAULT_RULES) -> DataFrame:
     """One row per rule ``(rule, name, violations, passed)`` and a final
-    ``ALL`` row whose ``passed`` allows cleaning. Each rule that needs an
-    absent column fails on its own and never hides the others."""
-    parts = []
-    for i, r in enumerate(rules):
-        part = r.summarise(df, contract).select(
-            F.lit(r.rule).alias("rule"),
-            F.lit(r.name).alias("name"),
-            F.col("violations").cast("bigint").alias("violations"),
-            F.coalesce(F.col("passed"), F.lit(False)).alias("passed"),
-            F.lit(i).alias("_order"),
-        )
-        parts.append(part)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    # The verdict is derived from the rule rows in the same job: the rows
-    # (one per rule, a bounded list) are gathered into one array, the ALL
-    # row is appended and the array is exploded back, so no rule runs twice.
-    items = rows.agg(F.array_sort(F.collect_list(F.struct("_order", "rule", "name", "violations", "passed"))).alias("items"))
-    verdict = F.struct(
-        F.lit(len(rules)).alias("_order"),
-        F.lit("ALL").alias("rule"),
-        F.lit("all").alias("name"),
-        F.size(F.filter("items", lambda x: ~x["passed"])).cast("bigint").alias("violations"),
-        F.forall("items", lambda x: x["passed"]).alias("passed"),
-    )
-    return items.select(F.inline(F.concat(F.col("items"), F.array(verdict)))).drop("_order")
+    ``ALL`` row (violations = failed rules) whose ``passed`` allows
+    cleaning. Each rule that needs an absent column fails on its own and
+    never hides the others.
+
+    The table is read once and shuffled once: rows are grouped whole with
+    their multiplicity ``n`` (partial counts inside each task first, so a
+    row repeated a billion times stays one counter per task). Whole-row
+    repeats are ``sum(n - 1)``, every row predicate is counted as
+    ``sum(n)`` over the distinct rows meeting it, and id repeats come from
+    regrouping the distinct rows by id."""
+    terms = [r.terms(df, contract) for r in rules]
+    n = F.col("__n")
+    per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    aggs = [F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias(DUPLICATE_ROWS)]
+    for i, t in enumerate(terms):
+        aggs += [F.coalesce(F.sum(F.when(p, n)), F.lit(0)).cast("bigint").alias(f"t{i}_{j}") for j, p in enumerate(t.predicates)]
+    wide = per_row.agg(*aggs)
+    if any(ID_REPEATS in t.measures for t in terms):
+        per_id = per_row.groupBy(F.col(contract.id_column)).agg(F.sum(n).alias("__m"))
+        wide = wide.crossJoin(per_id.agg(F.coalesce(F.sum(F.col("__m") - 1), F.lit(0)).cast("bigint").alias(ID_REPEATS)))
+    counts = []
+    for i, t in enumerate(terms):
+        parts = [F.col(f"t{i}_{j}") for j in range(len(t.predicates))] + [F.col(m) for m in t.measures]
+        if not parts and not t.complete:
+            counts.append(F.lit(None).cast("bigint"))
+            continue
+        total = F.lit(t.constant).cast("bigint")
+        for c in parts:
+            total = total + c
+        counts.append(total)
+    passed = [F.lit(t.complete) & (c == 0) if t.complete else F.lit(False) for t, c in zip(terms, counts)]
+    rows = [
+        [F.lit(r.rule).alias("rule"), F.lit(r.name).alias("name"), c.alias("violations"), F.coalesce(p, F.lit(False)).alias("passed")]
+        for r, c, p in zip(rules, counts, passed)
+    ]
+    failed = F.lit(0).cast("bigint")
+    for p in passed:
+        failed = failed + F.when(F.coalesce(p, F.lit(False)), 0).otherwise(1)
+    rows.append([F.lit("ALL").alias("rule"), F.lit("all").alias("name"), failed.alias("violations"), (failed == 0).alias("passed")])
+    return unstack(wide, rows)
 
 
 def gate_passed(gate: DataFrame) -> tuple[bool, list[str]]:
