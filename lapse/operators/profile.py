@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.contract import PROFILED_NUMERICS, TELECOM, TENURE_LABELS, Contract
-from lapse.functions.columns import count_if, pearson, safe_ratio
+from lapse.functions.columns import count_if, pearson, safe_ratio, unstack
 
 QUANTILE_BINS = 8
 HISTOGRAM_BINS = 40
@@ -75,6 +75,21 @@ def _summary_aggs(name: str):
     ]
 
 
+def _summary_row(c: str):
+    q = F.col(f"{c}__q")
+    return [
+        F.lit(c).alias("column"),
+        F.col(f"{c}__n").cast("bigint").alias("n"),
+        F.col(f"{c}__mean").alias("mean"),
+        F.col(f"{c}__std").alias("std"),
+        F.col(f"{c}__min").alias("min"),
+        q.getItem(0).alias("p25"),
+        q.getItem(1).alias("p50"),
+        q.getItem(2).alias("p75"),
+        F.col(f"{c}__max").alias("max"),
+    ]
+
+
 def numeric_summary(clean: DataFrame, columns=PROFILED_NUMERICS) -> DataFrame:
     """n, mean, sample std, min, interpolated quartiles and max per column.
 
@@ -82,26 +97,7 @@ def numeric_summary(clean: DataFrame, columns=PROFILED_NUMERICS) -> DataFrame:
     merges them after a partial aggregation, so its memory follows the
     number of distinct values, not rows."""
     wide = clean.agg(*[a for c in columns for a in _summary_aggs(c)])
-    parts = []
-    for c in columns:
-        q = F.col(f"{c}__q")
-        parts.append(
-            wide.select(
-                F.lit(c).alias("column"),
-                F.col(f"{c}__n").cast("bigint").alias("n"),
-                F.col(f"{c}__mean").alias("mean"),
-                F.col(f"{c}__std").alias("std"),
-                F.col(f"{c}__min").alias("min"),
-                q.getItem(0).alias("p25"),
-                q.getItem(1).alias("p50"),
-                q.getItem(2).alias("p75"),
-                F.col(f"{c}__max").alias("max"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return unstack(wide, [_summary_row(c) for c in columns])
 
 
 def approx_numeric_summary(clean: DataFrame, columns=PROFILED_NUMERICS, relative_error: float = 0.001) -> DataFrame:
@@ -121,26 +117,7 @@ def approx_numeric_summary(clean: DataFrame, columns=PROFILED_NUMERICS, relative
             F.max(x).alias(f"{c}__max"),
         ]
     wide = clean.agg(*aggs)
-    parts = []
-    for c in columns:
-        q = F.col(f"{c}__q")
-        parts.append(
-            wide.select(
-                F.lit(c).alias("column"),
-                F.col(f"{c}__n").cast("bigint").alias("n"),
-                F.col(f"{c}__mean").alias("mean"),
-                F.col(f"{c}__std").alias("std"),
-                F.col(f"{c}__min").alias("min"),
-                q.getItem(0).alias("p25"),
-                q.getItem(1).alias("p50"),
-                q.getItem(2).alias("p75"),
-                F.col(f"{c}__max").alias("max"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return unstack(wide, [_summary_row(c) for c in columns])
 
 
 def iqr_outliers(clean: DataFrame, columns=PROFILED_NUMERICS) -> DataFrame:
@@ -199,14 +176,7 @@ def target_correlation(clean: DataFrame, contract: Contract = TELECOM, columns=P
         n, r = pearson(F.col(c).cast("double"), F.col("_y"))
         aggs += [n.alias(f"{c}__n"), r.alias(f"{c}__r")]
     wide = labelled.agg(*aggs)
-    parts = [
-        wide.select(F.lit(c).alias("column"), F.col(f"{c}__n").cast("bigint").alias("n"), F.col(f"{c}__r").alias("r"))
-        for c in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return unstack(wide, [[F.lit(c).alias("column"), F.col(f"{c}__n").cast("bigint").alias("n"), F.col(f"{c}__r").alias("r")] for c in columns])
 
 
 def pairwise_correlation(features: DataFrame, columns) -> DataFrame:
@@ -218,19 +188,11 @@ def pairwise_correlation(features: DataFrame, columns) -> DataFrame:
         n, r = pearson(F.col(a).cast("double"), F.col(b).cast("double"))
         aggs += [n.alias(f"p{k}__n"), r.alias(f"p{k}__r")]
     wide = features.agg(*aggs)
-    parts = [
-        wide.select(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.col(f"p{k}__n").cast("bigint").alias("n"),
-            F.col(f"p{k}__r").alias("r"),
-        )
+    rows = [
+        [F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"p{k}__n").cast("bigint").alias("n"), F.col(f"p{k}__r").alias("r")]
         for k, (a, b) in enumerate(pairs)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return unstack(wide, rows)
 
 
 def rate_by_quantile_bin(clean: DataFrame, contract: Contract = TELECOM, columns=PROFILED_NUMERICS, bins: int = QUANTILE_BINS) -> DataFrame:
@@ -323,10 +285,9 @@ def segment_rates(clean: DataFrame, contract: Contract = TELECOM, predicates=SEG
         hit = F.coalesce(F.expr(pred), F.lit(False))
         aggs += [count_if(hit).alias(f"s{k}__rows"), count_if(hit & is_yes).alias(f"s{k}__yes")]
     wide = clean.agg(*aggs)
-    fixed = None
-    for k, name in enumerate(predicates):
-        part = wide.select(F.lit(name).alias("segment"), F.col(f"s{k}__rows").alias("rows"), F.col(f"s{k}__yes").alias("yes"))
-        fixed = part if fixed is None else fixed.unionByName(part)
+    fixed = unstack(
+        wide, [[F.lit(name).alias("segment"), F.col(f"s{k}__rows").alias("rows"), F.col(f"s{k}__yes").alias("yes")] for k, name in enumerate(predicates)]
+    )
     long = _long(clean.withColumn("_yes", is_yes), contract.segment_columns, "string", keep=["_yes"]).where(
         F.col("value").isNotNull()
     )
