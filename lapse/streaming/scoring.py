@@ -4,7 +4,11 @@ Each micro-batch is validated; invalid deliveries go to a quarantine table
 with their error fields. Only the first delivery of a request id is scored:
 within a batch the earliest arrival wins (a partial ``min`` aggregate), and
 ids already seen in earlier batches are removed with an anti join against
-the ``seen`` table kept beside the checkpoint. Valid first deliveries go
+the ``seen`` table kept beside the checkpoint. Repeats of a request arrive
+within ``REPEAT_WINDOW`` of its first delivery, so the ``seen`` table is
+partitioned by hour of arrival and each batch reads only the hours from
+one window before its earliest arrival: the lookup stays the size of the
+window however long the stream runs. Valid first deliveries go
 through the same cleaning, feature and scoring projections as batch
 scoring and are appended to the sink.
 
@@ -27,6 +31,11 @@ from lapse.operators.cleaning import clean_table, engineer_features
 from lapse.sources.requests import first_deliveries, raw_rows, with_validation
 
 KEYS = ("request_id", "received_at")
+REPEAT_WINDOW_SECONDS = 3600
+
+
+def _hour(ts):
+    return F.floor(F.unix_seconds(ts) / F.lit(3600)).cast("bigint")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -72,14 +81,35 @@ class StreamScorer:
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path(name), f"batch={batch_id}"))
 
+    def _not_seen(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """First deliveries whose id no earlier batch delivered within the
+        repeat window before this batch's earliest arrival."""
+        seen_path = self.path("seen")
+        if not _exists(self.spark, seen_path):
+            return keys
+        earliest = keys.agg(F.min(F.unix_seconds("received_at")).alias("t")).first()["t"]
+        if earliest is None:
+            return keys
+        since = earliest - REPEAT_WINDOW_SECONDS
+        seen = (
+            self.spark.read.parquet(seen_path)
+            .where((F.col("hour") >= F.lit(since // 3600)) & (F.col("batch") < batch_id))
+            .where(F.unix_seconds("received_at") >= F.lit(since))
+            .select("request_id")
+        )
+        return keys.join(seen, "request_id", "left_anti")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         keys, scored, quarantine = score_batch(batch, self.scorer, self.threshold, self.contract)
-        seen_path = self.path("seen")
-        if _exists(self.spark, seen_path):
-            seen = self.spark.read.parquet(seen_path).where(F.col("batch") < batch_id).select("request_id")
-            keys = keys.join(seen, "request_id", "left_anti")
-        keys = keys.checkpoint(eager=True)
-        self._write(keys.select("request_id", "received_at", "valid"), "seen", batch_id)
+        keys = self._not_seen(keys, batch_id).checkpoint(eager=True)
+        # A replayed batch replaces only its own (hour, batch) folders.
+        (
+            keys.select("request_id", "received_at", "valid", _hour(F.col("received_at")).alias("hour"), F.lit(batch_id).alias("batch"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("hour", "batch")
+            .parquet(self.path("seen"))
+        )
         fresh = keys.where("valid").select("request_id", "received_at")
         self._write(scored.join(fresh, ["request_id", "received_at"], "left_semi").select(*scored.columns), "predictions", batch_id)
         self._write(quarantine, "quarantine", batch_id)
