@@ -6,7 +6,7 @@ within a batch the earliest arrival wins (a partial ``min`` aggregate), and
 ids already seen in earlier batches are removed with an anti join against
 the ``seen`` table kept beside the checkpoint. Repeats of a request arrive
 within ``REPEAT_WINDOW`` of its first delivery, so the ``seen`` table is
-partitioned by hour of arrival and each batch reads only the hours from
+partitioned by day of arrival and each batch reads only the days from
 one window before its earliest arrival: the lookup stays the size of the
 window however long the stream runs. Valid first deliveries go
 through the same cleaning, feature and scoring projections as batch
@@ -34,8 +34,11 @@ KEYS = ("request_id", "received_at")
 REPEAT_WINDOW_SECONDS = 3600
 
 
-def _hour(ts):
-    return F.floor(F.unix_seconds(ts) / F.lit(3600)).cast("bigint")
+DAY_SECONDS = 86400
+
+
+def _day(ts):
+    return F.floor(F.unix_seconds(ts) / F.lit(DAY_SECONDS)).cast("bigint")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -93,7 +96,7 @@ class StreamScorer:
         since = earliest - REPEAT_WINDOW_SECONDS
         seen = (
             self.spark.read.parquet(seen_path)
-            .where((F.col("hour") >= F.lit(since // 3600)) & (F.col("batch") < batch_id))
+            .where((F.col("day") >= F.lit(since // DAY_SECONDS)) & (F.col("batch") < batch_id))
             .where(F.unix_seconds("received_at") >= F.lit(since))
             .select("request_id")
         )
@@ -102,12 +105,12 @@ class StreamScorer:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         keys, scored, quarantine = score_batch(batch, self.scorer, self.threshold, self.contract)
         keys = self._not_seen(keys, batch_id).checkpoint(eager=True)
-        # A replayed batch replaces only its own (hour, batch) folders.
+        # A replayed batch replaces only its own (day, batch) folders.
         (
-            keys.select("request_id", "received_at", "valid", _hour(F.col("received_at")).alias("hour"), F.lit(batch_id).alias("batch"))
+            keys.select("request_id", "received_at", "valid", _day(F.col("received_at")).alias("day"), F.lit(batch_id).alias("batch"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour", "batch")
+            .partitionBy("day", "batch")
             .parquet(self.path("seen"))
         )
         fresh = keys.where("valid").select("request_id", "received_at")
