@@ -193,3 +193,76 @@ PARSE_NUMERIC_SQL = f"SELECT customerID, TotalCharges AS raw, {number_sql('Total
 CLEAN_TABLE_SQL = f"WITH {CLEAN_CTE}\nSELECT * FROM clean"
 
 ENGINEER_FEATURES_SQL = f"WITH {FEATURES_CTE}\nSELECT * FROM features"
+
+QUALITY_GATE_SQL = f"""WITH
+r1 AS (SELECT count(*) FILTER (WHERE NOT matches) AS violations, bool_and(matches) AS passed FROM ({CHECK_SCHEMA_SQL})),
+r2 AS (SELECT sum(unexpected_rows + nulls) AS violations, bool_and(passed) AS passed FROM ({CHECK_DOMAINS_SQL})),
+r3 AS (SELECT sum(unparsable + below_min + above_max + CASE WHEN "column" = 'TotalCharges' THEN 0 ELSE missing END) AS violations,
+              bool_and(passed) AS passed FROM ({CHECK_NUMERIC_SQL})),
+r4 AS (SELECT repeats + malformed AS violations, passed FROM ({CHECK_IDS_SQL})),
+r5 AS (SELECT duplicate_rows AS violations, passed FROM ({CHECK_DUPLICATE_ROWS_SQL})),
+r6 AS (SELECT sum(violations) AS violations, bool_and(passed) AS passed FROM ({CHECK_COHERENCE_SQL})),
+r7 AS (SELECT disallowed AS violations, passed FROM ({CHECK_CONDITIONAL_NULL_SQL})),
+rules AS (
+  SELECT 1 AS k, 'R1' AS rule, 'schema' AS name, violations, passed FROM r1
+  UNION ALL SELECT 2, 'R2', 'domains', violations, passed FROM r2
+  UNION ALL SELECT 3, 'R3', 'numeric', violations, passed FROM r3
+  UNION ALL SELECT 4, 'R4', 'ids', violations, passed FROM r4
+  UNION ALL SELECT 5, 'R5', 'duplicate_rows', violations, passed FROM r5
+  UNION ALL SELECT 6, 'R6', 'coherence', violations, passed FROM r6
+  UNION ALL SELECT 7, 'R7', 'conditional_null', violations, passed FROM r7)
+SELECT rule, name, CAST(violations AS BIGINT) AS violations, passed FROM rules
+UNION ALL
+SELECT 'ALL', 'all', CAST(count(*) FILTER (WHERE NOT passed) AS BIGINT), bool_and(passed) FROM rules"""
+
+_KINDS = ", ".join(f"({i + 1}, '{f.name}', '{f.kind}')" for i, f in enumerate(TELECOM.fields))
+_STORED = """CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+         WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END"""
+
+# TotalCharges is the one numeric column the extract stores as text.
+AUDIT_TYPES_SQL = f"""WITH kinds(position, "column", expected) AS (VALUES {_KINDS}),
+stored AS (SELECT column_name AS "column", {_STORED} AS stored
+           FROM information_schema.columns WHERE table_name = 'churn_extract'),
+text_unparsable AS (
+  SELECT 'TotalCharges' AS "column",
+         count(*) FILTER (WHERE TotalCharges IS NOT NULL AND {number_sql('TotalCharges')} IS NULL) AS u
+  FROM churn_extract)
+SELECT k."column", k.expected, s.stored,
+       CAST(CASE WHEN k.expected IN ('int', 'float') THEN CASE WHEN s.stored = 'string' THEN t.u ELSE 0 END END AS BIGINT)
+         AS unparsable,
+       CASE WHEN s.stored IS NULL THEN false
+            WHEN k.expected IN ('id', 'target', 'category') THEN s.stored = 'string'
+            WHEN k.expected = 'int' THEN s.stored IN ('bigint', 'int') OR (s.stored = 'string' AND t.u = 0)
+            ELSE s.stored IN ('bigint', 'int', 'double') OR (s.stored = 'string' AND t.u = 0) END AS conforms
+FROM kinds k LEFT JOIN stored s USING ("column") LEFT JOIN text_unparsable t USING ("column")"""
+
+
+def _numeric_value_sql(name: str) -> str:
+    if name == "TotalCharges":
+        return number_sql(name)
+    if name == "MonthlyCharges":
+        return f"(CASE WHEN isnan({name}) THEN NULL ELSE {name} END)"
+    return f"CAST({name} AS DOUBLE)"
+
+
+def _domain_row(f) -> str:
+    name, kind = f.name, f.kind
+    if f.is_numeric:
+        v = _numeric_value_sql(name)
+        lo = f"coalesce(min({v}) >= {f.minimum}, true)" if f.minimum is not None else "true"
+        hi = f"coalesce(max({v}) <= {f.maximum}, true)" if f.maximum is not None else "true"
+        return f"""SELECT '{name}' AS "column", '{kind}' AS kind,
+       count(DISTINCT CASE WHEN {v} = 0 THEN 0.0 ELSE {v} END) AS distinct_values, CAST(NULL AS VARCHAR[]) AS observed,
+       min({v}) AS minimum, max({v}) AS maximum, {lo} AND {hi} AS conforms FROM churn_extract"""
+    if f.is_categorical:
+        return f"""SELECT '{name}' AS "column", '{kind}' AS kind, count(DISTINCT {name}) AS distinct_values,
+       coalesce(list_sort(list(DISTINCT {name}) FILTER (WHERE {name} IS NOT NULL)), []) AS observed,
+       CAST(NULL AS DOUBLE) AS minimum, CAST(NULL AS DOUBLE) AS maximum,
+       count(*) FILTER (WHERE {name} IS NOT NULL AND {name} NOT IN ({sql_list(f.allowed)})) = 0 AS conforms FROM churn_extract"""
+    return f"""SELECT '{name}' AS "column", '{kind}' AS kind, count(DISTINCT {name}) AS distinct_values,
+       CAST(NULL AS VARCHAR[]) AS observed, CAST(NULL AS DOUBLE) AS minimum, CAST(NULL AS DOUBLE) AS maximum,
+       count(*) FILTER (WHERE {name} IS NOT NULL AND NOT regexp_full_match({name}, '[0-9]{{4}}-[A-Z]{{5}}')) = 0 AS conforms
+FROM churn_extract"""
+
+
+AUDIT_DOMAINS_SQL = "\nUNION ALL ".join(_domain_row(f) for f in TELECOM.fields)

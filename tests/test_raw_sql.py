@@ -17,6 +17,9 @@ CASES = [
     ("parse_numeric", raw.PARSE_NUMERIC_SQL),
     ("clean_table", raw.CLEAN_TABLE_SQL),
     ("engineer_features", raw.ENGINEER_FEATURES_SQL),
+    ("quality_gate", raw.QUALITY_GATE_SQL),
+    ("audit_types", raw.AUDIT_TYPES_SQL),
+    ("audit_domains", raw.AUDIT_DOMAINS_SQL),
 ]
 
 
