@@ -157,3 +157,64 @@ S0_INPUTS = (
     ("MonthlyCharges", "coalesce(CAST(MonthlyCharges AS DOUBLE), 0.0)", 0.012),
 )
 S0_LOGIT = "(-1.5 + " + " + ".join(f"({w}) * ({e})" for _, e, w in S0_INPUTS) + ")"
+
+
+REQUEST_FIELDS = [f for f in TELECOM.fields if f.name != TELECOM.target]
+
+
+def _request_ok(f) -> str:
+    """SQL truth of one request field's rule over ``s_<name>`` (the field's
+    text) and ``x_<name>`` (that text read as a number)."""
+    s, x = f"s_{f.name}", f"x_{f.name}"
+    if f.kind == "id":
+        return f"coalesce({s} IS NOT NULL AND t_{f.name} = 'VARCHAR' AND length({s}) > 0, false)"
+    if f.is_categorical:
+        return f"coalesce({s} IN ({sql_list(f.allowed)}), false)"
+    rules = [f"{x} IS NOT NULL"]
+    if f.kind == "int":
+        rules.append(f"{x} = floor({x})")
+    if f.minimum is not None:
+        rules.append(f"{x} >= {f.minimum}")
+    if f.maximum is not None:
+        rules.append(f"{x} <= {f.maximum}")
+    core = " AND ".join(rules)
+    return f"coalesce({s} IS NULL OR ({core}), false)" if f.nullable else f"coalesce({s} IS NOT NULL AND {core}, false)"
+
+
+_TEXTS = ",\n         ".join(
+    [f"json_extract_string(po, '$.{f.name}') AS s_{f.name}" for f in REQUEST_FIELDS]
+    + [f"json_type(po, '$.{f.name}') AS t_{f.name}" for f in REQUEST_FIELDS if f.kind == "id"]
+)
+_NUMBERS = ",\n         ".join(f"{number_sql('s_' + f.name)} AS x_{f.name}" for f in REQUEST_FIELDS if f.is_numeric)
+_FAILED = ", ".join(f"CASE WHEN NOT {_request_ok(f)} THEN '{f.name}' END" for f in REQUEST_FIELDS)
+
+# Every delivery with its parsed fields and error_fields; broken JSON is
+# kept out of the JSON functions, which reject it.
+VALIDATED_CTE = f"""req AS (
+  SELECT request_id, received_at, sent_at, channel, payload, CASE WHEN json_valid(payload) THEN payload END AS pv
+  FROM scoring_requests),
+obj AS (SELECT *, CASE WHEN json_type(pv) = 'OBJECT' THEN pv END AS po FROM req),
+texts AS (
+  SELECT *, json_keys(po) AS keys,
+         {_TEXTS}
+  FROM obj),
+nums AS (
+  SELECT *,
+         {_NUMBERS}
+  FROM texts),
+found AS (
+  SELECT *, list_sort(list_distinct(
+           list_filter(coalesce(keys, []), lambda k: k NOT IN ({sql_list([f.name for f in REQUEST_FIELDS])}))
+           || list_filter([{_FAILED}], lambda e: e IS NOT NULL))) AS found
+  FROM nums),
+validated AS (
+  SELECT *,
+         CASE WHEN po IS NULL THEN ['_payload']
+              WHEN len(found) = 0 AND x_tenure <> 0 AND s_TotalCharges IS NULL THEN ['TotalCharges']
+              ELSE found END AS error_fields
+  FROM found),
+valid_firsts AS (
+  SELECT * FROM validated
+  QUALIFY row_number() OVER (PARTITION BY request_id
+                             ORDER BY received_at, sent_at NULLS FIRST, channel NULLS FIRST, payload NULLS FIRST) = 1
+      AND len(error_fields) = 0)"""
