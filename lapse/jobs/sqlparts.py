@@ -19,8 +19,11 @@ def blank_sql(col: str) -> str:
     return f"({col} IS NULL OR regexp_full_match({col}, '\\s*'))"
 
 
-CLEAN_CTE = f"""clean AS (
-  SELECT customerID, gender,
+def clean_cte(source: str = "churn_extract", name: str = "clean", keep: str = "") -> str:
+    """``name`` as clean_table over the raw rows of ``source``, led by the
+    ``keep`` columns (a comma-terminated list) when given."""
+    return f"""{name} AS (
+  SELECT {keep}customerID, gender,
          CASE WHEN SeniorCitizen = 1 THEN 'Yes' WHEN SeniorCitizen = 0 THEN 'No' END AS SeniorCitizen,
          Partner, Dependents, tenure, PhoneService, MultipleLines, InternetService,
          OnlineSecurity, OnlineBackup, DeviceProtection, TechSupport, StreamingTV, StreamingMovies,
@@ -28,12 +31,12 @@ CLEAN_CTE = f"""clean AS (
          CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END AS MonthlyCharges,
          COALESCE({number_sql('TotalCharges')}, 0.0) AS TotalCharges,
          Churn
-  FROM churn_extract)"""
+  FROM {source})"""
 
-FEATURES_CTE = (
-    CLEAN_CTE
-    + """,
-features AS (
+
+def features_cte(source: str = "clean", name: str = "features") -> str:
+    """``name`` as engineer_features over the clean rows of ``source``."""
+    return f"""{name} AS (
   SELECT *,
     CASE WHEN tenure >= 0 AND tenure < 6 THEN '0-5' WHEN tenure >= 6 AND tenure < 12 THEN '6-11'
          WHEN tenure >= 12 AND tenure < 24 THEN '12-23' WHEN tenure >= 24 AND tenure < 36 THEN '24-35'
@@ -47,8 +50,12 @@ features AS (
        + (COALESCE(DeviceProtection = 'No', false))::INT + (COALESCE(TechSupport = 'No', false))::INT AS INTEGER)
        AS addon_missing_count,
     CASE WHEN tenure > 0 THEN TotalCharges / tenure ELSE 0.0 END AS avg_monthly_charge_hist
-  FROM clean)"""
-)
+  FROM {source})"""
+
+
+CLEAN_CTE = clean_cte()
+
+FEATURES_CTE = CLEAN_CTE + ",\n" + features_cte()
 
 
 def long_union(source: str, columns, value_type: str = "VARCHAR", extra: str = "") -> str:
@@ -218,3 +225,57 @@ valid_firsts AS (
   QUALIFY row_number() OVER (PARTITION BY request_id
                              ORDER BY received_at, sent_at NULLS FIRST, channel NULLS FIRST, payload NULLS FIRST) = 1
       AND len(error_fields) = 0)"""
+
+
+def _request_raw_column(f) -> str:
+    if f.kind == "int":
+        return f"CAST(x_{f.name} AS BIGINT) AS {f.name}"
+    if f.kind == "float" and not f.nullable:
+        return f"x_{f.name} AS {f.name}"
+    # Text fields, and the optional total kept as its text (the cleaning
+    # step reads it as a number).
+    return f"s_{f.name} AS {f.name}"
+
+
+# Feature rows of the first valid delivery of each request.
+REQUEST_FEATURES_CTE = (
+    VALIDATED_CTE
+    + f""",
+request_raw AS (
+  SELECT request_id, received_at, {", ".join(_request_raw_column(f) for f in REQUEST_FIELDS)}, CAST(NULL AS VARCHAR) AS Churn
+  FROM valid_firsts),
+{clean_cte("request_raw", "request_clean", "request_id, received_at, ")},
+{features_cte("request_clean", "request_features")}"""
+)
+
+
+def psi_query(feature: str, reference: str, current: str) -> str:
+    """One row ``(feature, reference_rows, current_rows, psi)``; ``reference``
+    and ``current`` are queries giving the values as ``v``."""
+    deciles = "[" + ", ".join(str(i / 10) for i in range(11)) + "]"
+    return f"""WITH ref AS (SELECT CAST(v AS DOUBLE) AS v FROM ({reference}) WHERE v IS NOT NULL AND NOT isnan(CAST(v AS DOUBLE))),
+cur AS (SELECT CAST(v AS DOUBLE) AS v FROM ({current}) WHERE v IS NOT NULL AND NOT isnan(CAST(v AS DOUBLE))),
+e AS (SELECT list_sort(list_distinct(quantile_cont(v, {deciles}))) AS edges FROM ref),
+ks AS (SELECT unnest(range(1, len(edges))) AS k, edges FROM e),
+b AS (SELECT CASE WHEN k = 1 THEN '-inf'::DOUBLE ELSE edges[k] END AS lo,
+             CASE WHEN k = len(edges) - 1 THEN 'inf'::DOUBLE ELSE edges[k + 1] END AS hi FROM ks),
+terms AS (SELECT (SELECT count(*) FROM ref WHERE v >= lo AND v < hi) / (SELECT count(*) FROM ref) + 1e-6 AS r,
+                 (SELECT count(*) FROM cur WHERE v >= lo AND v < hi) / (SELECT count(*) FROM cur) + 1e-6 AS c FROM b)
+SELECT '{feature}' AS feature, (SELECT count(*) FROM ref) AS reference_rows, (SELECT count(*) FROM cur) AS current_rows,
+       CASE WHEN (SELECT len(edges) FROM e) = 1
+            THEN CASE WHEN (SELECT edges[1] FROM e) = (SELECT min(v) FROM cur) THEN 0.0 ELSE 0.5 END
+            ELSE (SELECT sum((r - c) * ln(r / c)) FROM terms) END AS psi"""
+
+
+def shift_query(feature: str, reference: str, current: str) -> str:
+    """One row ``(feature, values, shift)``; ``reference`` and ``current``
+    are queries giving the values as ``v``."""
+    return f"""WITH rs AS (SELECT CAST(v AS VARCHAR) AS v, count(*) / sum(count(*)) OVER () AS share FROM ({reference})
+            WHERE v IS NOT NULL GROUP BY 1),
+cs AS (SELECT CAST(v AS VARCHAR) AS v, count(*) / sum(count(*)) OVER () AS share FROM ({current}) WHERE v IS NOT NULL GROUP BY 1),
+u AS (SELECT coalesce(rs.share, 0) AS r, coalesce(cs.share, 0) AS c FROM rs FULL OUTER JOIN cs ON rs.v = cs.v)
+SELECT '{feature}' AS feature, CAST(count(*) AS INTEGER) AS "values", coalesce(max(abs(r - c)), 0.0) AS shift FROM u"""
+
+
+def graded(value: str, warn: float, alert: float) -> str:
+    return f"CASE WHEN {value} >= {alert} THEN 'alert' WHEN {value} >= {warn} THEN 'warn' ELSE 'ok' END"
