@@ -37,21 +37,22 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
-@F.pandas_udf("string")
-def _blanked(text: pd.Series, spans: pd.Series) -> pd.Series:
-    def blank(value: str, found: list) -> str:
-        for start, length in sorted(((s["start"], s["length"]) for s in found), reverse=True):
-            value = value[:start] + BLANK + value[start + length :]
-        return value
-
-    return pd.Series([t if s is None else blank(t, s) for t, s in zip(text, spans, strict=True)], dtype=object)
+def _blank(text: str, spans: list) -> str:
+    for start, length in sorted(((s["start"], s["length"]) for s in spans), reverse=True):
+        text = text[:start] + BLANK + text[start + length :]
+    return text
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with every secret replaced by a mark, and their length set anew."""
+
+    @F.pandas_udf("string")
+    def blanked(text: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else _blank(t, s) for t, s in zip(text, spans, strict=True)], dtype=object)
+
     spans = find_secrets(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", F.length("value").alias("length"))).alias("_spans"))
-    blanked = docs.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_blanked("text", "_spans")))
-    return blanked.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
+    found = docs.join(spans, "doc_id", "left").withColumn("text", blanked("text", "_spans"))
+    return found.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
