@@ -96,7 +96,7 @@ def mix(
     return (
         placed.withColumn("copy", F.explode_outer(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
         .withColumn("words", F.when(F.col("copy").isNull(), 0).otherwise(F.least("size", due - begin)))
-        .withColumn("position", _needed_at(begin / F.col("target"), F.col("kind"), phases))
+        .withColumn("position", F.when(F.col("copy").isNotNull(), _needed_at(begin / F.col("target"), F.col("kind"), phases)))
         .select("doc_id", "source", "size", "source_size", "target", "copy", "words", "position")
     )
 
