@@ -95,7 +95,7 @@ def equals(c: Column, value) -> Column:
 
 
 def count_if(condition: Column) -> Column:
-    return F.sum(F.when(condition, 1).otherwise(0)).cast("bigint")
+    return F.count_if(condition)
 
 
 def unstack(wide: DataFrame, rows) -> DataFrame:

@@ -119,10 +119,10 @@ FROM expected e FULL OUTER JOIN actual a ON e.position = a.position"""
 
 CHECK_DOMAINS_SQL = "\nUNION ALL ".join(
     f"""SELECT '{f.name}' AS "column",
-       list_sort(list_distinct(coalesce(list({f.name}) FILTER (WHERE {f.name} NOT IN ({sql_list(f.allowed)})), []))) AS unexpected,
-       count(*) FILTER (WHERE {f.name} NOT IN ({sql_list(f.allowed)})) AS unexpected_rows,
+       list_sort(list_distinct(coalesce(list({f.name}) FILTER (WHERE {f.name} NOT IN ({sql_list(f.values)})), []))) AS unexpected,
+       count(*) FILTER (WHERE {f.name} NOT IN ({sql_list(f.values)})) AS unexpected_rows,
        count(*) FILTER (WHERE {f.name} IS NULL) AS nulls,
-       count(*) FILTER (WHERE {f.name} NOT IN ({sql_list(f.allowed)})) = 0 AND count(*) FILTER (WHERE {f.name} IS NULL) = 0 AS passed
+       count(*) FILTER (WHERE {f.name} NOT IN ({sql_list(f.values)})) = 0 AND count(*) FILTER (WHERE {f.name} IS NULL) = 0 AS passed
 FROM churn_extract"""
     for f in TELECOM.domain_fields
 )
@@ -249,8 +249,8 @@ def _domain_row(f) -> str:
     name, kind = f.name, f.kind
     if f.is_numeric:
         v = _numeric_value_sql(name)
-        lo = f"coalesce(min({v}) >= {f.minimum}, true)" if f.minimum is not None else "true"
-        hi = f"coalesce(max({v}) <= {f.maximum}, true)" if f.maximum is not None else "true"
+        lo = f"coalesce(min({v}) >= {f.low}, true)" if f.low is not None else "true"
+        hi = f"coalesce(max({v}) <= {f.high}, true)" if f.high is not None else "true"
         return f"""SELECT '{name}' AS "column", '{kind}' AS kind,
        count(DISTINCT CASE WHEN {v} = 0 THEN 0.0 ELSE {v} END) AS distinct_values, CAST(NULL AS VARCHAR[]) AS observed,
        min({v}) AS minimum, max({v}) AS maximum, {lo} AND {hi} AS conforms FROM churn_extract"""
@@ -258,7 +258,7 @@ def _domain_row(f) -> str:
         return f"""SELECT '{name}' AS "column", '{kind}' AS kind, count(DISTINCT {name}) AS distinct_values,
        coalesce(list_sort(list(DISTINCT {name}) FILTER (WHERE {name} IS NOT NULL)), []) AS observed,
        CAST(NULL AS DOUBLE) AS minimum, CAST(NULL AS DOUBLE) AS maximum,
-       count(*) FILTER (WHERE {name} IS NOT NULL AND {name} NOT IN ({sql_list(f.allowed)})) = 0 AS conforms FROM churn_extract"""
+       count(*) FILTER (WHERE {name} IS NOT NULL AND {name} NOT IN ({sql_list(f.values)})) = 0 AS conforms FROM churn_extract"""
     return f"""SELECT '{name}' AS "column", '{kind}' AS kind, count(DISTINCT {name}) AS distinct_values,
        CAST(NULL AS VARCHAR[]) AS observed, CAST(NULL AS DOUBLE) AS minimum, CAST(NULL AS DOUBLE) AS maximum,
        count(*) FILTER (WHERE {name} IS NOT NULL AND NOT regexp_full_match({name}, '[0-9]{{4}}-[A-Z]{{5}}')) = 0 AS conforms

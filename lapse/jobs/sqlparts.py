@@ -176,16 +176,16 @@ def _request_ok(f) -> str:
     if f.kind == "id":
         return f"coalesce({s} IS NOT NULL AND t_{f.name} = 'VARCHAR' AND length({s}) > 0, false)"
     if f.is_categorical:
-        return f"coalesce({s} IN ({sql_list(f.allowed)}), false)"
+        return f"coalesce({s} IN ({sql_list(f.values)}), false)"
     rules = [f"{x} IS NOT NULL"]
     if f.kind == "int":
         rules.append(f"{x} = floor({x})")
-    if f.minimum is not None:
-        rules.append(f"{x} >= {f.minimum}")
-    if f.maximum is not None:
-        rules.append(f"{x} <= {f.maximum}")
+    if f.low is not None:
+        rules.append(f"{x} >= {f.low}")
+    if f.high is not None:
+        rules.append(f"{x} <= {f.high}")
     core = " AND ".join(rules)
-    return f"coalesce({s} IS NULL OR ({core}), false)" if f.nullable else f"coalesce({s} IS NOT NULL AND {core}, false)"
+    return f"coalesce({s} IS NULL OR ({core}), false)" if f.optional else f"coalesce({s} IS NOT NULL AND {core}, false)"
 
 
 _TEXTS = ",\n         ".join(
@@ -230,7 +230,7 @@ valid_firsts AS (
 def _request_raw_column(f) -> str:
     if f.kind == "int":
         return f"CAST(x_{f.name} AS BIGINT) AS {f.name}"
-    if f.kind == "float" and not f.nullable:
+    if f.kind == "float" and not f.optional:
         return f"x_{f.name} AS {f.name}"
     # Text fields, and the optional total kept as its text (the cleaning
     # step reads it as a number).

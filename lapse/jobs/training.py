@@ -45,7 +45,7 @@ class Matrix:
         self.prep = fit_preprocessing(rows.where(F.col("split") == "train"))
         vectors = self.prep.transform(rows, keep=("customerID", "split", "label"))
         self.frame = models.training_frame(vectors).checkpoint(eager=True)
-        self.key = fingerprint(self.frame.select("customerID", "split", "label")).first()["fingerprint"][:16]
+        self.key = fingerprint(self.frame.select("customerID", "split", "label", vector_to_array("features_vec").alias("inputs"))).first()["fingerprint"][:16]
         self.spark = spark
 
     def part(self, split: str) -> DataFrame:
@@ -115,7 +115,7 @@ def run_train_stage(spark: SparkSession, base_dir: str, families=FAMILIES) -> tu
     schema = RUN_COLUMNS + ", " + ", ".join(f"{c} double" for c in ("auc_roc", "auc_pr", "recall_pos", "precision_pos", "f1_pos", "accuracy"))
     rows = [(f, p, tr, va, s, e["auc_roc"], e["auc_pr"], e["recall_pos"], e["precision_pos"], e["f1_pos"], e["accuracy"]) for f, p, tr, va, s, e in records]
     runs = spark.createDataFrame(rows, schema)
-    runs.write.mode("append").parquet(_runs_path(spark, m.key))
+    runs.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(_runs_path(spark, m.key))
     return m, runs
 
 
@@ -136,6 +136,13 @@ def _load(spark: SparkSession, key: str, family: str):
     return MODEL_CLASSES[family].load(os.path.join(_stage_dir(spark, key), family))
 
 
+def latest(runs: DataFrame) -> DataFrame:
+    """The last recorded run of each family, whose model is the one saved."""
+    if "recorded_at" not in runs.columns:
+        return runs
+    return runs.groupBy("family").agg(F.max_by(F.struct(*runs.columns), "recorded_at").alias("run")).select("run.*").drop("recorded_at")
+
+
 def choose(runs: DataFrame) -> str:
     """Best family by validation AUC-PR, then recall; a full tie goes to
     the family listed first. One row per family reaches the driver."""
@@ -151,7 +158,7 @@ def _production_path(spark: SparkSession, key: str) -> str:
 
 def run_select_stage(spark: SparkSession, base_dir: str):
     m, runs = _runs(spark, base_dir)
-    runs = runs.groupBy("family").agg(*[F.last(c).alias(c) for c in runs.columns if c != "family"])
+    runs = latest(runs)
     family = choose(runs)
     recorded = runs.where(F.col("family") == family).first()
     model = _load(spark, m.key, family)
@@ -238,7 +245,7 @@ def adoption_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-split metrics of the adopted challenger and of the selected model
     it replaces, with deltas (adopted minus previous)."""
     m, runs = _runs(spark, base_dir)
-    runs = runs.groupBy("family").agg(*[F.last(c).alias(c) for c in runs.columns if c != "family"])
+    runs = latest(runs)
     family = choose(runs)
     previous = _load(spark, m.key, family)
     challenger, _ = models.fit(m.part("train"), CHALLENGER[0], CHALLENGER[1], seed=SEED)

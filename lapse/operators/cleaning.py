@@ -48,8 +48,9 @@ def clean_table(df: DataFrame, contract: Contract = TELECOM, keep=()) -> DataFra
             raise ValueError(f"column {name} is missing from the input")
         if name == "SeniorCitizen":
             v = numeric_value(df, name)
-            col = F.when(v == 1, F.lit("Yes")).when(v == 0, F.lit("No"))
-        elif f.nullable and f.is_numeric:
+            clean = F.col(name).cast("string")
+            col = F.when(v == 1, F.lit("Yes")).when(v == 0, F.lit("No")).when(clean.isin("Yes", "No"), clean)
+        elif f.optional and f.is_numeric:
             col = F.coalesce(numeric_value(df, name), F.lit(0.0))
         elif f.kind == "float":
             col = numeric_value(df, name)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import count_if
+from lapse.session import ensure_checkpoint_dir
 
 METRIC_COLUMNS = (
     "auc_roc",
@@ -69,6 +70,7 @@ def ranking_metrics(scored: DataFrame, score: str = "churn_prob", label: str = "
     group; null where a class is absent."""
     groups = list(groups)
     spark = scored.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     y = F.col(label) == 1
     by_score = scored.groupBy(*[F.col(g) for g in groups], F.col(score).cast("double").alias("_s")).agg(
@@ -76,7 +78,7 @@ def ranking_metrics(scored: DataFrame, score: str = "churn_prob", label: str = "
     )
     ranged = by_score.repartitionByRange(parts, *[F.col(g) for g in groups], F.col("_s").desc()).withColumn(
         "_p", F.spark_partition_id()
-    )
+    ).checkpoint()  # both uses below have to see the same ranges
     totals = ranged.groupBy(*groups, "_p").agg(F.sum("pos").alias("ppos"), F.sum("neg").alias("pneg"))
     before = Window.partitionBy(*groups).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1) if groups else Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     # One row per (group, partition): a bounded offsets table.

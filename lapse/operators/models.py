@@ -13,7 +13,8 @@ standardisation off so the penalty applies to the coefficients as given.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +101,34 @@ def weighted(train: DataFrame, family: str, params: dict) -> tuple[DataFrame, st
     return frame, "weight", w_pos * pos + w_neg * neg
 
 
+def _depth(value) -> int:
+    if int(value) > MAX_DEPTH:
+        raise UnsupportedSetting(f"trees of depth {value} can't be grown; the deepest have {MAX_DEPTH}")
+    return int(value)
+
+
+def _whole_rows(value) -> int:
+    """The least child weight, which counts rows here and so has to be a whole number."""
+    if float(value) < 1 or float(value) != int(value):
+        raise UnsupportedSetting(f"min_child_weight {value} isn't a whole number of rows")
+    return int(value)
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The boosted model as it was after its first ``rounds`` rounds."""
+    if rounds == model.getNumTrees:
+        return model
+    java, context = model._java_obj, SparkContext._active_spark_context
+    trees = context._gateway.new_array(context._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    for k, tree in enumerate(list(java.trees())[:rounds]):
+        trees[k] = tree
+    weights = context._gateway.new_array(context._jvm.double, rounds)
+    for k, weight in enumerate(model.treeWeights[:rounds]):
+        weights[k] = float(weight)
+    shorter = GBTClassificationModel(context._jvm.org.apache.spark.ml.classification.GBTClassificationModel(f"{model.uid}_{rounds}", trees, weights))
+    return shorter.setFeaturesCol(model.getFeaturesCol())
+
+
 def estimator(family: str, params: dict, weight_col: str | None, weight_sum: float, seed: int):
     if family == "logistic":
         est = LogisticRegression(
@@ -111,7 +140,7 @@ def estimator(family: str, params: dict, weight_col: str | None, weight_sum: flo
             standardization=False,
             fitIntercept=True,
             family="binomial",
-            tol=1e-8,
+            tol=1e-12,
         )
     elif family == "random_forest":
         depth = params["max_depth"]
@@ -120,12 +149,14 @@ def estimator(family: str, params: dict, weight_col: str | None, weight_sum: flo
             featuresCol="features_vec",
             labelCol="label",
             numTrees=int(params["n_estimators"]),
-            maxDepth=MAX_DEPTH if depth in (None, "None") else min(int(depth), MAX_DEPTH),
+            maxDepth=MAX_DEPTH if depth in (None, "None") else _depth(depth),
             minInstancesPerNode=int(params["min_samples_leaf"]),
             featureSubsetStrategy=features,
             impurity=str(params["criterion"]),
             bootstrap=bool(params["bootstrap"]) if not isinstance(params["bootstrap"], str) else params["bootstrap"] == "True",
             seed=seed,
+            cacheNodeIds=True,
+            maxMemoryInMB=1024,
         )
     else:
         col = float(params["colsample_bytree"])
@@ -133,11 +164,11 @@ def estimator(family: str, params: dict, weight_col: str | None, weight_sum: flo
             featuresCol="features_vec",
             labelCol="label",
             maxIter=int(params["n_estimators"]),
-            maxDepth=int(params["max_depth"]),
+            maxDepth=_depth(params["max_depth"]),
             stepSize=float(params["learning_rate"]),
             subsamplingRate=float(params["subsample"]),
             featureSubsetStrategy="all" if col >= 1.0 else str(col),
-            minInstancesPerNode=max(1, int(params["min_child_weight"])),
+            minInstancesPerNode=_whole_rows(params["min_child_weight"]),
             minInfoGain=float(params["gamma"]),
             lossType="logistic",
             seed=seed,

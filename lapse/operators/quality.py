@@ -69,7 +69,7 @@ def check_domains(df: DataFrame, contract: Contract = TELECOM) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in present:
         c = F.col(f.name).cast("string")
-        bad = c.isNotNull() & ~c.isin(*f.allowed)
+        bad = c.isNotNull() & ~c.isin(*f.values)
         aggs += [
             F.array_sort(F.collect_set(F.when(bad, c))).alias(f"{f.name}__u"),
             count_if(bad).alias(f"{f.name}__r"),
@@ -102,8 +102,8 @@ def _numeric_terms(df: DataFrame, f) -> dict[str, Column]:
     """Row predicates of R3 for one present numeric column."""
     v = numeric_value(df, f.name)
     unparsable = is_unparsable(df, f.name)
-    below = v < f.minimum if f.minimum is not None else F.lit(False)
-    above = v > f.maximum if f.maximum is not None else F.lit(False)
+    below = v < f.low if f.low is not None else F.lit(False)
+    above = v > f.high if f.high is not None else F.lit(False)
     return {
         "p": unparsable,
         "m": is_missing(df, f.name) | unparsable,
@@ -123,7 +123,7 @@ def check_numeric(df: DataFrame, contract: Contract = TELECOM) -> DataFrame:
     for f in contract.numeric_fields:
         if f in present:
             p, m, lo, hi = (F.col(f"{f.name}__{k}") for k in ("p", "m", "lo", "hi"))
-            missing_ok = F.lit(True) if f.nullable else (m == 0)
+            missing_ok = F.lit(True) if f.optional else (m == 0)
             passed = (p == 0) & (lo == 0) & (hi == 0) & missing_ok
         else:
             p = m = lo = hi = F.lit(None).cast("bigint")
@@ -275,7 +275,7 @@ def _domain_terms(df, contract):
     preds = []
     for f in present:
         c = F.col(f.name).cast("string")
-        preds += [c.isNotNull() & ~c.isin(*f.allowed), c.isNull()]
+        preds += [c.isNotNull() & ~c.isin(*f.values), c.isNull()]
     return Terms(predicates=tuple(preds), complete=len(present) == len(contract.domain_fields))
 
 
@@ -284,7 +284,7 @@ def _numeric_terms_of_rule(df, contract):
     preds = []
     for f in present:
         t = _numeric_terms(df, f)
-        preds += [t["p"], t["lo"], t["hi"]] + ([] if f.nullable else [t["m"]])
+        preds += [t["p"], t["lo"], t["hi"]] + ([] if f.optional else [t["m"]])
     return Terms(predicates=tuple(preds), complete=len(present) == len(contract.numeric_fields))
 
 

@@ -21,7 +21,7 @@ def _lines(content) -> "F.Column":
     """Lines of a UTF-8 content: a leading byte-order mark removed, split at
     line feeds, a final empty piece dropped, a trailing carriage return
     removed from each line. An empty content has no lines."""
-    text = F.regexp_replace(F.decode(content, "UTF-8"), "^" + BOM, "")
+    text = F.regexp_replace(content.cast("string"), "^" + BOM, "")
     pieces = F.split(text, "\n", -1)
     trimmed = F.when(
         (F.size(pieces) > 0) & (F.element_at(pieces, -1) == ""), F.slice(pieces, 1, F.size(pieces) - 1)

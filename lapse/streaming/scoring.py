@@ -32,6 +32,7 @@ from lapse.sources.requests import first_deliveries, raw_rows, with_validation
 
 KEYS = ("request_id", "received_at")
 REPEAT_WINDOW_SECONDS = 3600
+SEEN = "request_id bigint, received_at timestamp, valid boolean, day bigint, batch bigint"
 
 
 DAY_SECONDS = 86400
@@ -95,7 +96,7 @@ class StreamScorer:
             return keys
         since = earliest - REPEAT_WINDOW_SECONDS
         seen = (
-            self.spark.read.parquet(seen_path)
+            self.spark.read.schema(SEEN).parquet(seen_path)  # a first write that broke off leaves no file to take it from
             .where((F.col("day") >= F.lit(since // DAY_SECONDS)) & (F.col("batch") < batch_id))
             .where(F.unix_seconds("received_at") >= F.lit(since))
             .select("request_id")

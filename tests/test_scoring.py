@@ -17,10 +17,10 @@ def features(spark):
 
 def test_feature_examples(spark):
     got = {r["customerID"]: r for r in features(spark).collect()}
-    assert got["1234-ABCDE"]["tenure_bin"] == "0-5" and got["1234-ABCDE"]["is_new_client"] == "Yes"
-    assert got["1234-ABCDE"]["TotalCharges"] == 0.0 and got["1234-ABCDE"]["avg_monthly_charge_hist"] == 0.0
+    assert got["9001-TESTB"]["tenure_bin"] == "0-5" and got["9001-TESTB"]["is_new_client"] == "Yes"
+    assert got["9001-TESTB"]["TotalCharges"] == 0.0 and got["9001-TESTB"]["avg_monthly_charge_hist"] == 0.0
     assert got["9999-ZZZZZ"]["tenure_bin"] == "60-72" and got["9999-ZZZZZ"]["avg_monthly_charge_hist"] == 82.0
-    assert got["5678-FGHIJ"]["SeniorCitizen"] == "Yes" and got["5678-FGHIJ"]["addon_missing_count"] == 0
+    assert got["9002-TESTC"]["SeniorCitizen"] == "Yes" and got["9002-TESTC"]["addon_missing_count"] == 0
 
 
 def test_parse_numeric_cases(spark):
@@ -33,8 +33,8 @@ def test_parse_numeric_cases(spark):
 def test_scores_follow_the_logit_and_threshold_laws(spark):
     feats = features(spark)
     scored = {r["customerID"]: r for r in scoring.batch_score(feats, S0, 0.5).collect()}
-    r = scored["1234-ABCDE"]
-    z = -1.5 + 1.1 + 0.0 + 0.5 - 0.035 * 0 + 0.012 * 29.85
+    r = scored["9001-TESTB"]
+    z = -1.5 + 1.1 + 0.0 + 0.5 - 0.035 * 0 + 0.012 * 40.0
     assert r["churn_prob"] == pytest.approx(1 / (1 + math.exp(-z)))
     assert all(x["churn_class"] == "Yes" for x in scoring.batch_score(feats, S0, 0.0).collect())
     assert all(x["churn_class"] == "No" for x in scoring.batch_score(feats, S0, 1.01).collect())
@@ -72,7 +72,7 @@ def test_store_load_is_idempotent(spark, tmp_path):
     feats = features(spark)
     scored = scoring.batch_score(feats, S0, 0.5, sort=False)
     records = store.prediction_records(scored, "logistic", "test", "AB" * 32, 0.5)
-    existing = records.where(F.col("customer_id") == "1234-ABCDE").drop("accepted")
+    existing = records.where(F.col("customer_id") == "9001-TESTB").drop("accepted")
     registry = spark.createDataFrame([("ab" * 32, "p", 1)], "sha256 string, path string, rows int").withColumn(
         "registered_at", F.current_timestamp()
     )
