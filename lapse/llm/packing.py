@@ -10,6 +10,7 @@ Documents find their place by their rank among those of equal length.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,7 +24,9 @@ from lapse.llm.spread import keep, running
 from lapse.sources.tables import read_table
 
 #: Words whose ids a task remembers before it starts to remember anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: Letters and the ASCII signs after them, but for the apostrophe, which the tokenizer takes apart.
+LETTERS_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 @dataclass
@@ -61,31 +64,79 @@ def patterns(histogram: dict[int, int], limit: int) -> list[Pattern]:
     return [p for filled in sorted(by_fill) for p in by_fill[filled]]
 
 
+#: Words between Unicode white space, which the separators U+001C to U+001F are not.
+SPACED = re.compile(r"[\S\x1c-\x1f]+")
+
+
+def _words(text: str | None) -> list[str]:
+    text = text or ""
+    return SPACED.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+
+
+class WordIds:
+    """Ids of words without white space, as little-endian 32-bit numbers, each worked out once.
+
+    Plain words are encoded many at a time and told apart by the mark that the
+    tokenizer's vocabulary has on the last piece of a word.
+    """
+
+    def __init__(self, tokenizer: str):
+        self.model, self.known = Tokenizer.from_file(tokenizer), {}
+        mark, vocabulary = self.model.model.end_of_word_suffix, self.model.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for piece, i in vocabulary.items() if mark and piece.endswith(mark)]] = True
+
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, self.model.encode_batch_fast(words, add_special_tokens=False), strict=True)}
+
+    def _encode_plain(self, words: list[str]) -> dict[str, bytes]:
+        if not self.ends.any():
+            return self._encode(words)
+        found = {}
+        for at in range(0, len(words), 512):
+            part = words[at : at + 512]
+            ids = np.array(self.model.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
+            if len(cuts) != len(part) + 1:  # a letter that turns into a letter and a sign in lower case
+                found |= self._encode(part)
+                continue
+            raw = ids.tobytes()
+            found |= {w: raw[a:b] for w, a, b in zip(part, cuts[:-1], cuts[1:], strict=True)}
+        return found
+
+    def learn(self, words: set[str]) -> None:
+        """Make sure that ``known`` has these words."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        fresh = [w for w in words if w not in self.known]
+        split = {w: (m[1].lower() if m[1].isascii() else m[1], m[2]) for w in fresh if (m := LETTERS_SIGNS.fullmatch(w)) and m[1].isalpha()}
+        plain = self._encode_plain(list({letters for letters, _ in split.values()} - self.known.keys()))
+        other = self._encode(list(({w for w in fresh if w not in split} | {signs for _, signs in split.values()}) - self.known.keys()))
+        self.known |= plain | other
+        self.known |= {w: self.known[letters] + self.known[signs] for w, (letters, signs) in split.items()}
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text and ``end_id``, cut into pieces of at most ``limit``.
 
     Returns the id, start, length, ids (32-bit little-endian) and doc_tokens. A
     null text is an empty one, whose only token is ``end_id``. The tokenizer
-    has to treat white space as a border, as those with word ends do: texts are
-    taken apart there, and each word is looked up once.
+    has to end words at white space and between letters and signs, as those
+    with marked word ends do: texts are taken apart there.
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model, known = Tokenizer.from_file(tokenizer), {}
+        ids_of = WordIds(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
-                words = [(t or "").split() for t in part["text"]]
-                if len(known) > REMEMBERED:
-                    known.clear()
-                fresh = list({w for text in words for w in text if w not in known})
-                for word, found in zip(fresh, model.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
+                words = [_words(t) for t in part["text"]]
+                ids_of.learn({w for text in words for w in text})
                 rows = []
                 for doc, text in zip(part["id"], words, strict=True):
-                    ids = b"".join([known[w] for w in text]) + end
+                    ids = b"".join(map(ids_of.known.__getitem__, text)) + end
                     rows += [(doc, k // 4, len(ids[k : k + 4 * limit]) // 4, ids[k : k + 4 * limit], len(ids) // 4) for k in range(0, len(ids), 4 * limit)]
                 yield pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens"]).astype({"id": "Int64"})
 
