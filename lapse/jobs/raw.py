@@ -11,7 +11,8 @@ from lapse.operators import audit, quality
 from lapse.operators.cleaning import clean_table as _clean_table
 from lapse.operators.cleaning import engineer_features as _engineer_features
 from lapse.operators.cleaning import parse_numeric as _parse_numeric
-from lapse.sources.tables import EXTRACT, read_table
+from lapse.session import run_dir
+from lapse.sources.tables import EXTRACT, read_table, written
 
 
 def _extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def check_conditional_null(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_gate(_extract(spark, base_dir), TELECOM)
+    """Result of every rule, written to the working folder, and the verdict."""
+    return written(quality.quality_gate(_extract(spark, base_dir), TELECOM), run_dir(spark, "quality_gate"))
 
 
 def audit_overview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,6 +64,11 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.null_profile(_extract(spark, base_dir), TELECOM)
 
 
+def missing_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of the extract are missing together, before a treatment is chosen."""
+    return audit.missing_patterns(_extract(spark, base_dir), TELECOM)
+
+
 def audit_domains(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.audit_domains(_extract(spark, base_dir), TELECOM)
 
@@ -105,6 +112,21 @@ SELECT count(*) FILTER (WHERE missing) AS missing_total,
        count(*) FILTER (WHERE missing AND (tenure IS NULL OR tenure <> 0)) = 0 AS passed
 FROM m"""
 
+_UNKNOWN = {
+    "MonthlyCharges": "MonthlyCharges IS NULL OR isnan(MonthlyCharges)",
+    "TotalCharges": f"{number_sql('TotalCharges')} IS NULL",
+}
+_PATTERN = ", ".join(f"CASE WHEN {_UNKNOWN.get(n, n + ' IS NULL')} THEN '{n}' END" for n in TELECOM.names)
+
+MISSING_PATTERNS_SQL = f"""SELECT concat_ws(',', {_PATTERN}) AS missing, count(*) AS rows,
+       100.0::DOUBLE * count(*) / (SELECT count(*) FROM churn_extract) AS pct,
+       count(*) FILTER (WHERE tenure = 0) AS tenure_zero, count(*) FILTER (WHERE Churn = 'Yes') AS positives,
+       CASE WHEN count(Churn) > 0 THEN 100.0::DOUBLE * count(*) FILTER (WHERE Churn = 'Yes') / count(Churn) END AS rate_pct,
+       min(MonthlyCharges) FILTER (WHERE NOT isnan(MonthlyCharges)) AS min_monthly,
+       avg(MonthlyCharges) FILTER (WHERE NOT isnan(MonthlyCharges)) AS mean_monthly,
+       max(MonthlyCharges) FILTER (WHERE NOT isnan(MonthlyCharges)) AS max_monthly
+FROM churn_extract GROUP BY 1"""
+
 AUDIT_OVERVIEW_SQL = f"""SELECT (SELECT count(*) FROM churn_extract) AS rows, CAST(21 AS INTEGER) AS columns,
        {_DUPLICATES} AS duplicate_rows, (SELECT {_REPEATS} FROM churn_extract) AS repeated_ids"""
 

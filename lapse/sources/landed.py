@@ -9,11 +9,18 @@ any other table; nothing passes through Python.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.contract import TELECOM, Contract
+from lapse.contract import INT, TELECOM, Contract
+from lapse.functions.columns import numeric_value
+from lapse.sources.tables import path_exists
 
+#: The record of loaded files.
+FILES = "sha256 string, path string, rows bigint, load string"
 BOM = "﻿"
 
 
@@ -91,6 +98,42 @@ def verify_source_files(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def typed_rows(scanned: DataFrame, contract: Contract = TELECOM) -> DataFrame:
+    """Scanned lines with numbers in the required numeric columns; what isn't
+    a number of the right kind is null, and text stays as it was written."""
+    cols = []
+    for f in contract.fields:
+        value = numeric_value(scanned, f.name)
+        if f.kind == INT:
+            value = F.when(value == F.floor(value), value.try_cast("bigint"))
+        cols.append((value if f.is_numeric and not f.optional else F.col(f.name)).alias(f.name))
+    return scanned.select(*[c for c in scanned.columns if c not in contract.names], *cols)
+
+
+def ingest_exports(landed: DataFrame, manifest: DataFrame, root: str, contract: Contract = TELECOM) -> DataFrame:
+    """Load new landed files into the raw table under ``root``; returns that table.
+
+    Files that match the manifest are accepted, each content once, from its
+    first path; others are written to ``quarantine`` with their status. Rows
+    count only once ``files`` lists their load, so a load that breaks off and
+    is run again leaves nothing twice."""
+    spark, load = landed.sparkSession, uuid.uuid4().hex
+    rows_path, files_path = os.path.join(root, "rows"), os.path.join(root, "files")
+    files = spark.createDataFrame([], FILES)
+    if path_exists(spark, files_path):
+        files = spark.read.schema(FILES).parquet(files_path)
+    checked = verify_source_files(landed, manifest).checkpoint()
+    checked.where("status <> 'ok'").select("path", "sha256", "status").write.parquet(os.path.join(root, "quarantine", load))
+    fresh = checked.where("status = 'ok'").join(files, "sha256", "left_anti").groupBy("sha256").agg(F.min_by(F.struct("path", "rows"), "path").alias("file"))
+    accepted = fresh.select(F.col("sha256").alias("source_sha256"), "file.path", "file.rows").checkpoint()
+    lines = typed_rows(scan_csv(landed.join(accepted.select("path"), "path", "left_semi"), contract), contract)
+    columns = ["path", "line", "source_sha256", *contract.names]
+    lines.join(accepted.select("path", "source_sha256"), "path").select(*columns, F.lit(load).alias("load")).write.mode("append").parquet(rows_path)
+    accepted.select(F.col("source_sha256").alias("sha256"), "path", "rows", F.lit(load).alias("load")).write.mode("append").parquet(files_path)
+    loads = spark.read.schema(FILES).parquet(files_path).select("load").distinct()
+    return spark.read.parquet(rows_path).join(loads, "load", "left_semi").select(*columns)
+
+
 class AcquisitionStopped(RuntimeError):
     """A listed export file is missing, corrupt or of the wrong shape."""
 

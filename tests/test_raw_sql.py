@@ -14,6 +14,7 @@ CASES = [
     ("check_coherence", raw.CHECK_COHERENCE_SQL),
     ("audit_cross_field", raw.AUDIT_CROSS_FIELD_SQL),
     ("null_profile", raw.NULL_PROFILE_SQL),
+    ("missing_patterns", raw.MISSING_PATTERNS_SQL),
     ("parse_numeric", raw.PARSE_NUMERIC_SQL),
     ("clean_table", raw.CLEAN_TABLE_SQL),
     ("engineer_features", raw.ENGINEER_FEATURES_SQL),
