@@ -22,6 +22,11 @@ def scan_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return landed.scan_csv(read_table(spark, base_dir, LANDED), TELECOM)
 
 
+def ingest_exports(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The raw table under ``root`` (by default a new one) after loading all landed files that match the manifest."""
+    return landed.ingest_exports(read_table(spark, base_dir, LANDED), read_table(spark, base_dir, MANIFEST), root or run_dir(spark, "raw_exports"))
+
+
 def verify_source_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verification table of landed files against the manifest, written to
     the working folder."""
@@ -64,20 +69,26 @@ def split_stage(spark: SparkSession, base_dir: str) -> DataFrame:
 CANONICAL_ORDER = ("clean", "features", "split", "train", "select", "adopt", "explain", "predict")
 
 
-def run_named_stages(spark: SparkSession, base_dir: str, names=None, resume_from: str | None = None) -> DataFrame:
+def run_named_stages(spark: SparkSession, base_dir: str, names=None, resume_from: str | None = None, root: str | None = None) -> DataFrame:
     """Run stages in canonical order (all, or the named ones), optionally
-    resuming from a named stage. A stage that fails stops every later one.
-    Returns one row per stage: stage, status (ok, failed, skipped) and the
-    result's row count."""
+    resuming from a named stage, on what earlier stages wrote under ``root``.
+
+    A stage that fails stops every later one; an unknown stage name fails at
+    once. Returns one row per stage: stage, status (ok, failed, skipped), the
+    result's row count and the error of a failed stage. The same rows are
+    appended to ``stage_log``."""
+    unknown = {*(names or ()), *([resume_from] if resume_from else ())} - set(CANONICAL_ORDER)
+    if unknown:
+        raise ValueError(f"unknown stages {sorted(unknown)}")
     chosen = [s for s in CANONICAL_ORDER if names is None or s in names]
     if resume_from is not None:
-        chosen = chosen[chosen.index(resume_from):]
-    root = run_dir(spark, "stages")
-    extract = read_table(spark, base_dir, EXTRACT)
+        chosen = [s for s in chosen if CANONICAL_ORDER.index(s) >= CANONICAL_ORDER.index(resume_from)]
+    root = root or os.path.join(work_dir(spark), "stages")
     runners = {
-        "clean": lambda: stages.clean_stage(extract, root, TELECOM)[1],
-        "features": lambda: stages.feature_stage(extract, root, TELECOM),
-        "split": lambda: stages.split_stage(profiling.feature_rows(spark, base_dir), root, TELECOM),
+        "clean": lambda: stages.clean_stage(read_table(spark, base_dir, EXTRACT), root, TELECOM)[1],
+        "features": lambda: stages.feature_stage(stages.read_stage(spark, os.path.join(root, "clean")), root, TELECOM),
+        "split": lambda: stages.split_stage(stages.read_stage(spark, os.path.join(root, "features")), root, TELECOM),
+        # Model stages find each other's results by the fingerprint of the feature rows.
         "train": lambda: training.train_stage(spark, base_dir),
         "select": lambda: training.select_stage(spark, base_dir),
         "adopt": lambda: training.adopt_stage(spark, base_dir),
@@ -85,18 +96,15 @@ def run_named_stages(spark: SparkSession, base_dir: str, names=None, resume_from
         "predict": lambda: training.predict_stage(spark, base_dir),
     }
     log = []
-    stopped = False
     for name in chosen:
-        if stopped:
-            log.append((name, "skipped", None))
+        if log and log[-1][1] != "ok":
+            log.append((name, "skipped", None, None))
             continue
         try:
-            result = runners[name]()
-            log.append((name, "ok", int(result.count())))
-        except stages.StageFailed:
-            log.append((name, "failed", None))
-            stopped = True
-    out = spark.createDataFrame(log, "stage string, status string, rows bigint")
+            log.append((name, "ok", runners[name]().count(), None))
+        except Exception as error:  # told in the log, and no later stage runs
+            log.append((name, "failed", None, str(error)[:1000]))
+    out = spark.createDataFrame(log, "stage string, status string, rows bigint, error string")
     out.write.mode("append").parquet(os.path.join(root, "stage_log"))
     return out
 

@@ -67,9 +67,16 @@ def settings(family: str, overrides: dict | None = None) -> dict:
     return merged
 
 
+def value_text(setting: str, value) -> str:
+    """A value as reports show it: no depth limit is ``unlimited``, other missing values are ``none``."""
+    if value is None:
+        return "unlimited" if setting == "max_depth" else "none"
+    return str(value).lower() if isinstance(value, bool) else str(value) if isinstance(value, str) else f"{value:g}"
+
+
 def settings_text(params: dict) -> dict:
-    """Settings as a ``map<string,string>`` (None written as 'None')."""
-    return {k: ("None" if v is None else str(v)) for k, v in params.items()}
+    """Settings as a ``map<string,string>``."""
+    return {k: value_text(k, v) for k, v in params.items()}
 
 
 def training_frame(vectors: DataFrame, label: str = "label") -> DataFrame:
