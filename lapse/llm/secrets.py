@@ -1,9 +1,10 @@
 """Secrets in documents: candidate strings, and a random forest against false alarms.
 
-Strings with digits are candidates. Those whose form tells what they are make
-the labelled findings: keys with a known layout and values assigned to a
-password or token on one side; addresses, numbers and dates on the other. The
-forest learns from other traits, so it can judge the strings without a form:
+Keys with a known layout, values that follow the name of a password or token,
+and long strings with digits are candidates. Those whose form tells what they
+are make the labelled findings: keys and assigned values on one side;
+addresses, numbers and dates on the other. The forest learns from other
+traits, so it can judge the strings without a form:
 length, how usual their character transitions are, how much of them consists
 of words, the path of the document and the neighbouring words.
 """
@@ -26,14 +27,24 @@ from lapse.sources.tables import read_table
 
 DIGITS = re.compile(r"\d+")
 BODY = re.compile(r"[A-Za-z0-9+/_.@\-]*=*")
-SHORTEST, LONGEST = 12, 512
+#: Length from which a string with digits is a candidate without further signs.
+SHORTEST = 12
 NEAR = 40
 
 #: Layouts that only keys have.
 KEYS = re.compile(r"(?:AKIA|ASIA)[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_\-]{35}|sk_live_[A-Za-z0-9]{16,}")
-ASSIGNED = re.compile(r"(?:password|passwd|pwd|secret|token|api_?key|auth)\W{1,4}$", re.I)
-#: Addresses, host names, numbers, dates and versions.
-HARMLESS = re.compile(r"[^@]+@[^@]+\.[a-z]+|[\d.\-/+]+|v?\d+(?:\.\w+)+|(?:[a-z\-]+\.)+[a-z]{2,}(?:/\S*)?", re.I)
+NAMES = r"(?:password|passwd|pwd|secret|token|api_?key|auth)"
+#: Every name has one of these; most texts have none, which is quick to see.
+NAME_PARTS = ("passw", "pwd", "secret", "token", "apikey", "api_key", "auth")
+ASSIGNED = re.compile(NAMES + r"\W{1,4}$", re.I)
+#: With a sign between name and value, any value is a secret; without one, "secret recipe" looks the same.
+SIGNED = re.compile(NAMES + r"[^\w\n]{0,3}[=:][^\w\n]{0,3}$", re.I)
+NUMBER_SIGNED = re.compile(r"(?:password|passwd|pwd)[^\w\n]{0,3}[=:][^\w\n]{0,3}$", re.I)
+#: A key as long as its layout says, and a value after a name: up to the closing quote, or else to a space or separator.
+WHOLE_KEY = re.compile(f"(?:{KEYS.pattern})(?![A-Za-z0-9])")
+VALUE = re.compile(NAMES + r"""(?:\W{0,3}(?P<quote>["'`])(?P<quoted>[^\s"'`](?:[^"'`\n]*[^\s"'`])?)(?P=quote)|\W{0,3}[^\w+/.@\-](?P<plain>[^\s"'`<>()\[\]{},;&|=:][^\s"'`<>()\[\]{},;&|]*))""", re.I)
+#: Empty values, addresses, host names, numbers, dates and versions.
+HARMLESS = re.compile(r"none|null|true|false|[^@]+@[^@]+\.[a-z]+|[\d.\-/+]+|v?\d+(?:\.\w+)+|(?:[a-z\-]+\.)+[a-z]{2,}(?:/\S*)?", re.I)
 HINTS = re.compile(r"pass|pwd|secret|token|key|auth|credential|login", re.I)
 TEST_PATH = re.compile(r"test|example|sample|doc|fixture|mock", re.I)
 
@@ -69,28 +80,56 @@ def _covered(value: str, words: set[str]) -> float:
 
 
 def candidates(text: str) -> Iterator[tuple[int, str]]:
-    """Strings of a whole text that have a digit and a usual length, with their start."""
+    """Strings of a whole text that may be secrets, with their start; none overlaps another.
+
+    Values after a name and keys count at any length, other strings if they
+    have a digit and at least ``SHORTEST`` characters.
+    """
+    lower = text.lower()
+    named = [m.span("quoted" if m["quoted"] else "plain") for m in VALUE.finditer(text)] if any(part in lower for part in NAME_PARTS) else []
     end = 0
-    for digit in DIGITS.finditer(text):
+    for start, stop in sorted(named + [m.span() for m in WHOLE_KEY.finditer(text)], key=lambda span: (span[0], -span[1])):
+        if start < end:
+            continue
+        value = text[start:stop].rstrip(".-")
+        if value:
+            yield from _with_digits(text, end, start)
+            yield start, value
+            end = start + len(value)
+    yield from _with_digits(text, end, len(text))
+
+
+def _with_digits(text: str, end: int, stop: int) -> Iterator[tuple[int, str]]:
+    """Long strings with a digit between two places of a text."""
+    for digit in DIGITS.finditer(text, end, stop):
         if digit.start() < end:
             continue
         begin = digit.start()
         while begin > end and (text[begin - 1].isascii() and (text[begin - 1].isalnum() or text[begin - 1] in "+/_.@-")):
             begin -= 1
-        end = BODY.match(text, digit.start()).end()
+        end = BODY.match(text, digit.start(), stop).end()
         value = text[begin:end].rstrip(".-=") if text[end - 1] != "=" else text[begin:end]
-        if SHORTEST <= len(value) <= LONGEST:
+        if len(value) >= SHORTEST:
             yield begin, value
 
 
+def form(value: str, before: str, after: str, words: set[str]) -> int | None:
+    """1 for a secret and 0 for a harmless string, where the form or the name before it tells."""
+    if KEYS.fullmatch(value) or value.isdigit() and NUMBER_SIGNED.search(before):
+        return 1
+    if HARMLESS.fullmatch(value) or after.startswith("("):  # a call is no value
+        return 0
+    if SIGNED.search(before) or len(value) >= SHORTEST and DIGITS.search(value) and ASSIGNED.search(before):
+        return 1
+    return 0 if value.lower() in words else None
+
+
 def describe(text: str, start: int, value: str, path: str, words: set[str], pairs: np.ndarray) -> tuple:
     before, after = text[max(0, start - NEAR) : start], text[start + len(value) : start + len(value) + NEAR]
     at = _places(value)
-    assigned = bool(ASSIGNED.search(before))
-    label = 1 if KEYS.fullmatch(value) or assigned and not HARMLESS.fullmatch(value) else 0 if HARMLESS.fullmatch(value) else None
     kinds = [any(map(test, value)) for test in (str.islower, str.isupper, str.isdigit)]
     return (
-        label, float(len(value)), float(pairs[at[:-1], at[1:]].mean()), _covered(value, words), sum(map(str.isdigit, value)) / len(value),
+        form(value, before, after, words), float(len(value)), float(pairs[at[:-1], at[1:]].mean()) if len(at) > 1 else 0.0, _covered(value, words), sum(map(str.isdigit, value)) / len(value),
         sum(map(str.isupper, value)) / len(value), float(sum(kinds)), float(bool(TEST_PATH.search(path))), float(bool(HINTS.search(before))),
         float(bool(HINTS.search(after))), float(before.rstrip("\"' ").endswith(("=", ":"))),
     )
@@ -118,8 +157,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path_col: s
 
     The forest is trained on about ``rows`` labelled findings: rows of
     ``labelled``, which has ``FEATURES`` and ``label``, or else the candidates
-    whose form tells. Without findings of both kinds there is no forest, and
-    the form alone decides. Null and empty texts have no secrets.
+    whose form tells, and then it judges only the others. Without findings of
+    both kinds there is no forest, and the form alone decides. Null and empty texts have no secrets.
     """
     found = keep(find_candidates(docs, path_col))
     known = (labelled if labelled is not None else found).where("label is not null").withColumn("label", F.col("label").cast("double"))
@@ -131,6 +170,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path_col: s
         sample = known.sample(min(1.0, rows / sum(counts.values())), seed=7)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=7).fit(traits.transform(sample))
         scored = forest.transform(traits.transform(found)).withColumn("score", vector_to_array("probability")[1])
+        if labelled is None:
+            scored = scored.withColumn("score", F.coalesce(F.col("label").cast("double"), "score"))
     return scored.where("score >= 0.5").select("doc_id", "start", "value", "score")
 
 
