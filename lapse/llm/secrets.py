@@ -52,17 +52,29 @@ FEATURES = ["length", "transitions", "words", "digits", "upper", "kinds", "test_
 CANDIDATE = "doc_id long, start int, value string, label int, " + ", ".join(f"{f} double" for f in FEATURES)
 
 
-def language_model(docs: DataFrame, rows: int = 2000, words: int = 5000) -> tuple[set[str], np.ndarray]:
-    """Frequent words, and log odds of a letter after another, from a sample of about ``rows`` documents."""
-    share = min(1.0, rows / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = sample.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(3, 30))
-    counts = {r["word"]: r["n"] for r in found.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(words).collect()}
+def language_model(docs: DataFrame, share: float = 2e-5) -> tuple[set[str], np.ndarray]:
+    """Frequent words of each language, and log odds of a letter after another, from all documents.
+
+    A word is frequent if it makes up ``share`` of the words of its language and
+    comes twice, so a language has 1 / ``share`` of them at most. Every language
+    has the same weight in the odds. Without a column ``lang`` there is one language.
+    """
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    # Letters next to digits are parts of keys and numbers, not words.
+    found = docs.select(lang.alias("lang"), F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word"))
+    found = found.where(F.length("word").between(3, 30) & ~F.col("word").rlike(r"\p{N}"))
+    counts = keep(found.groupBy("lang", "word").agg(F.count("*").alias("n")))
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"))
+    often = counts.join(sizes, "lang").where((F.col("n") >= 2) & (F.col("n") >= share * F.col("size"))).select("word").distinct()
+    plain = F.regexp_replace("word", "[^a-z]", "?")
+    after = counts.select("lang", "n", F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda k: F.substr(plain, k, F.lit(2)))).alias("pair"))
+    after = after.groupBy("lang", "pair").agg(F.sum("n").alias("n"))
+    weights = after.join(after.groupBy("lang").agg(F.sum("n").alias("size")), "lang").groupBy("pair").agg(F.sum(F.col("n") / F.col("size")).alias("weight"))
     pairs = np.ones((37, 37))
-    for word, n in counts.items():
-        at = _places(word)
-        np.add.at(pairs, (at[:-1], at[1:]), n)
-    return set(counts), np.log(pairs / pairs.sum(axis=1, keepdims=True))
+    held = {r["pair"]: r["weight"] for r in weights.collect()}  # 27 x 27 at most
+    for pair, weight in held.items():
+        pairs[tuple(_places(pair))] += 1e6 * weight / sum(held.values())
+    return {r["word"] for r in often.collect()}, np.log(pairs / pairs.sum(axis=1, keepdims=True))
 
 
 def _places(value: str) -> np.ndarray:
