@@ -167,7 +167,8 @@ def find_candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path_col: str = "source", rows: int = 20_000, trees: int = 40) -> DataFrame:
     """Secrets in whole texts: doc_id, start (code points from 0), value and score.
 
-    The forest is trained on about ``rows`` labelled findings: rows of
+    The forest is trained on about ``rows`` labelled findings at most, half of
+    them for each label, as secrets may be very rare: rows of
     ``labelled``, which has ``FEATURES`` and ``label``, or else the candidates
     whose form tells, and then it judges only the others. Without findings of
     both kinds there is no forest, and the form alone decides. Null and empty texts have no secrets.
@@ -179,7 +180,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path_col: s
         scored = found.withColumn("score", F.coalesce(F.col("label").cast("double"), F.lit(0.0)))
     else:
         traits = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-        sample = known.sample(min(1.0, rows / sum(counts.values())), seed=7)
+        sample = known.sampleBy("label", {label: min(1.0, rows / 2 / n) for label, n in counts.items()}, seed=7)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=7).fit(traits.transform(sample))
         scored = forest.transform(traits.transform(found)).withColumn("score", vector_to_array("probability")[1])
         if labelled is None:
