@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapse.llm.mixing import in_order, mix
@@ -61,9 +61,25 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return in_order(docs.join(copies, "doc_id", "left")).select(*docs.columns)
 
 
+def in_blocks(docs: DataFrame, most: int = 32, least: int = 200) -> DataFrame:
+    """Add ``block``: which of up to ``most`` consecutive parts of the written order a row is in.
+
+    ``docs`` has to be read from files. Blocks have ``least`` rows or more, so
+    that their sequences can be filled well.
+    """
+    rows = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    in_turn = Window.orderBy(F.regexp_extract("_file", r"part-(\d+)[^/]*$", 1).try_cast("long"), "_file")
+    files = rows.groupBy("_file").agg(F.count("*").alias("_rows")).select(  # a row per file
+        "_file", (F.sum("_rows").over(in_turn) - F.col("_rows")).alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_all")
+    )
+    blocks = F.greatest(F.lit(1), F.least(F.lit(most), F.floor(F.col("_all") / least)))
+    block = F.floor((F.col("_before") + F.col("_row")) * blocks / F.col("_all"))
+    return rows.join(F.broadcast(files), "_file").select(*docs.columns, block.alias("block"))
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4096 tokens."""
-    return pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, 4096)
+    """Where each piece of each document lies in sequences of 4096 tokens, which keep the training order block by block."""
+    return pack_texts(in_blocks(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, 4096, "block").drop("block")
 
 
 STAGES = [

@@ -116,10 +116,10 @@ class WordIds:
         self.known |= {w: self.known[letters] + self.known[signs] for w, (letters, signs) in split.items()}
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: str = "doc_id", text_col: str = "text", block_col: str | None = None) -> DataFrame:
     """Token ids of every whole text and ``end_id``, cut into pieces of at most ``limit``.
 
-    Returns the id, start, length, ids (32-bit little-endian) and doc_tokens. A
+    Returns the id, start, length, ids (32-bit little-endian), doc_tokens and the block, if any. A
     null text is an empty one, whose only token is ``end_id``. The tokenizer
     has to end words at white space and between letters and signs, as those
     with marked word ends do: texts are taken apart there.
@@ -135,52 +135,58 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: s
                 words = [_words(t) for t in part["text"]]
                 ids_of.learn({w for text in words for w in text})
                 rows = []
-                for doc, text in zip(part["id"], words, strict=True):
+                for doc, block, text in zip(part["id"], part["block"], words, strict=True):
                     ids = b"".join(map(ids_of.known.__getitem__, text)) + end
-                    rows += [(doc, k // 4, len(ids[k : k + 4 * limit]) // 4, ids[k : k + 4 * limit], len(ids) // 4) for k in range(0, len(ids), 4 * limit)]
-                yield pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens"]).astype({"id": "Int64"})
+                    rows += [(doc, k // 4, len(ids[k : k + 4 * limit]) // 4, ids[k : k + 4 * limit], len(ids) // 4, block) for k in range(0, len(ids), 4 * limit)]
+                yield pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "block"]).astype({"id": "Int64"})
 
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return source.mapInPandas(pieces, "id long, start long, length long, ids binary, doc_tokens long").withColumnRenamed("id", id_col)
+    block = F.col(block_col).cast("long") if block_col else F.lit(0).cast("long")
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), block.alias("block"))
+    found = source.mapInPandas(pieces, "id long, start long, length long, ids binary, doc_tokens long, block long").withColumnRenamed("id", id_col)
+    return found.withColumnRenamed("block", block_col) if block_col else found.drop("block")
 
 
-def pack(pieces: DataFrame, limit: int, id_col: str = "doc_id") -> DataFrame:
+def pack(pieces: DataFrame, limit: int, id_col: str = "doc_id", block_col: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``limit`` tokens.
 
     Sequences are numbered from 0, and each is filled from offset 0 without
-    gaps. Other columns of ``pieces`` stay. Rows may repeat.
+    gaps. Other columns of ``pieces`` stay. Rows may repeat. Blocks, numbered
+    from 0, share no sequence, and those of earlier blocks come first.
     """
-    pieces = keep(pieces)
-    histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}  # a row per length at most
+    pieces, base = keep(pieces), limit + 1
+    kind = F.col(block_col) * base + F.col("length") if block_col else F.col("length")  # block and length in one number
+    histogram = {r["kind"]: r["n"] for r in pieces.groupBy(kind.alias("kind")).agg(F.count("*").alias("n")).collect()}  # a row per block and length at most
     taken, sequence, spans = dict.fromkeys(histogram, 0), 0, []
-    for pattern in patterns(histogram, limit):
-        for length, offset, times in pattern.pieces:
-            spans.append((length, taken[length], pattern.packs, sequence, offset))
-            taken[length] += times * pattern.packs
-        sequence += pattern.packs
+    for block in sorted({k // base for k in histogram}):
+        for pattern in patterns({k % base: n for k, n in histogram.items() if k // base == block}, limit):
+            for length, offset, times in pattern.pieces:
+                at = block * base + length
+                spans.append((at, taken[at], pattern.packs, sequence, offset))
+                taken[at] += times * pattern.packs
+            sequence += pattern.packs
     spans.sort()
-    length_of, first_of, packs_of, sequence_of, offset_of = np.array(spans or [(0,) * 5], np.int64).T
+    kind_of, first_of, packs_of, sequence_of, offset_of = np.array(spans or [(0,) * 5], np.int64).T
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        out = np.empty((2, len(length)), np.int64)
-        for value in np.unique(length):
-            rows = np.flatnonzero(length == value)
-            low, high = np.searchsorted(length_of, [value, value + 1])
+    def place(kind: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        out, order = np.empty((2, len(kind)), np.int64), np.argsort(kind.to_numpy(), kind="stable")
+        values, begins = np.unique(kind.to_numpy()[order], return_index=True)
+        for value, rows in zip(values, np.split(order, begins[1:]), strict=False):
+            low, high = np.searchsorted(kind_of, [value, value + 1])
             ranks = rank.to_numpy()[rows]
             span = low + np.searchsorted(first_of[low:high], ranks, "right") - 1
             turn, pack_no = np.divmod(ranks - first_of[span], packs_of[span])
-            out[:, rows] = sequence_of[span] + pack_no, offset_of[span] + turn * value
+            out[:, rows] = sequence_of[span] + pack_no, offset_of[span] + turn * (value % base)
         return pd.DataFrame({"sequence_id": out[0], "offset": out[1]})
 
-    ranked = running(pieces, ["length"], [id_col, "start"], {"rank": F.lit(1)})
-    return ranked.withColumn("at", place("length", "rank")).select(*pieces.columns, "at.sequence_id", "at.offset")
+    ranked = running(pieces.withColumn("_kind", kind), ["_kind"], [id_col, "start"], {"rank": F.lit(1)})
+    return ranked.withColumn("at", place("_kind", "rank")).select(*pieces.columns, "at.sequence_id", "at.offset")
 
 
-def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, limit: int) -> DataFrame:
+def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, limit: int, block_col: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its token ids."""
-    pieces = tokenize(docs, tokenizer, end_id, limit)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), limit)
+    pieces = tokenize(docs, tokenizer, end_id, limit, block_col=block_col)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), limit, block_col=block_col)
 
 
 def document_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
