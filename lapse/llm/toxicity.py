@@ -120,7 +120,8 @@ def _counted(rows: DataFrame, stems: bool, known: set[str], wanted: set[str] | N
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = Counter(t for text in batch["text"] for t in (_terms(text, stems, known) if wanted is None else _terms(text, stems, known) & wanted))
-            yield pd.DataFrame({"term": list(found), "n": list(found.values())})
+            if found:
+                yield pd.DataFrame({"term": list(found), "n": list(found.values())})
 
     return rows.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
@@ -136,14 +137,17 @@ def _learned(toxic: DataFrame, clean: DataFrame, sizes: tuple[int, int], stems:
 
 
 def fit(labelled: DataFrame, rows: int = 30_000, terms: int = 20_000) -> Model:
-    """Learn from (text, toxic), of which a random sample of about ``rows`` rows is used.
+    """Learn from (text, toxic), of which a random sample of about ``rows`` rows of each label is used.
 
+    The curve's intercept makes up for labels sampled at different shares.
     Rows with a null text or label don't count. Without labels of both kinds
     the model gives every document the score 0.
     """
     usable = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, rows / max(1, usable.count()))
-    sample = keep(usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct())
+    held = usable.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
+    shares = [min(1.0, rows / max(1, n)) for n in held]
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.get(F.lit([1e6 * s for s in shares]), F.col("toxic"))
+    sample = keep(usable.where(F.col("toxic").isin(0, 1) & drawn).distinct())
     toxic, clean = sample.where("toxic = 1"), sample.where("toxic = 0")
     sizes = toxic.count(), clean.count()
     if not all(sizes):
@@ -158,6 +162,7 @@ def fit(labelled: DataFrame, rows: int = 30_000, terms: int = 20_000) -> Model:
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
         pull = np.diag([1e-3, 1e-1, 1e-1])
         curve = curve + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull, x.T @ (y - p) - pull @ curve)
+    curve[0] += np.log(shares[0] / shares[1])
     return Model(lexicon, tuple(float(c) for c in curve))
 
 
