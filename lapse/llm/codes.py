@@ -121,7 +121,8 @@ def fit(whole: DataFrame, parts: int = 4, entries: int = 256, rounds: int = 4) -
                     np.add.at(sums[p], entry, rows)
                     counts[p] += np.bincount(entry, minlength=counts.shape[1])
             part, entry = np.nonzero(counts)
-            yield pd.DataFrame({"part": part, "entry": entry, "n": counts[part, entry], "sums": list(sums[part, entry])})
+            if len(part):
+                yield pd.DataFrame({"part": part, "entry": entry, "n": counts[part, entry], "sums": list(sums[part, entry])})
 
         total = whole.select("vector").mapInPandas(assigned, "part long, entry long, n long, sums array<long>").groupBy("part", "entry")
         total = total.agg(F.sum("n").alias("n"), F.array(*(F.sum(F.col("sums")[d]) for d in range(width))).alias("sums"))
@@ -140,7 +141,7 @@ def encode(whole: DataFrame, books: list[np.ndarray]) -> DataFrame:
             if len(batch):
                 found = [s.nearest(rows) for s, rows in zip(slices, _matrix(batch["vector"], len(slices)), strict=True)]
                 code = np.stack([entry for entry, _ in found], axis=1).astype(kind)
-                yield batch.assign(code=[c.tobytes() for c in code], error=sum(distance for _, distance in found))
+                yield batch.assign(id=batch["id"].astype("Int64"), code=[c.tobytes() for c in code], error=sum(distance for _, distance in found))
 
     label = whole.schema["label"].dataType.simpleString()
     return whole.mapInPandas(codes, f"id long, label {label}, vector array<long>, code binary, error long")

@@ -15,15 +15,14 @@ counted as text, so no phrase is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from lapse.llm.spread import keep
 from lapse.sources.tables import read_table
@@ -75,13 +74,14 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 class Ranked:
     """The most frequent words and phrases, by number. ``whole``: everything without a number is too rare to count."""
 
-    langs: np.ndarray
+    langs: list[str]
+    lang_of: np.ndarray  # for each word, where its language is in ``langs``
     words: pa.Array
     phrases: list[np.ndarray]  # for each length from 2: (phrase before, last word) as one number, in the order of their numbers
     whole: bool
 
     def known_words(self, lang: str) -> tuple[pa.Array, np.ndarray]:
-        number = np.flatnonzero(self.langs == lang)
+        number = np.flatnonzero(self.lang_of == self.langs.index(lang)) if lang in self.langs else np.empty(0, np.int64)
         return self.words.take(pa.array(number)), number
 
     def decoded(self, pairs: np.ndarray) -> tuple[np.ndarray, list[str]]:
@@ -91,7 +91,7 @@ class Ranked:
             last.insert(0, pairs & 0xFFFFFFFF)
             pairs = pairs >> 32 if held is None else held[pairs >> 32]
         columns = [self.words.take(pa.array(number)).to_pylist() for number in (pairs, *last)]
-        return self.langs[pairs], [b" ".join(words).decode("utf-8", "surrogatepass") for words in zip(*columns, strict=True)]
+        return np.array(self.langs, object)[self.lang_of[pairs]], [b" ".join(words).decode("utf-8", "surrogatepass") for words in zip(*columns, strict=True)]
 
 
 def _numbers(found: pa.Array, at: np.ndarray, words: pa.Array, number: np.ndarray) -> np.ndarray:
@@ -187,16 +187,17 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, numbers: i
     every = keep(_count_words(docs))
     words = every.where(F.col("n") >= least)
     top, whole = _most_frequent(words, numbers)
-    rows = top.toPandas().sort_values(["n", "lang", "phrase"], ascending=[False, True, True])
-    ranked = Ranked(rows["lang"].to_numpy(object), pa.array([w.encode("utf-8", "surrogatepass") for w in rows["phrase"]], pa.large_binary()), [], whole)
+    rows = top.toArrow().sort_by([("n", "descending"), ("lang", "ascending"), ("phrase", "ascending")])
+    langs = rows["lang"].combine_chunks().dictionary_encode()
+    ranked = Ranked(langs.dictionary.to_pylist(), langs.indices.to_numpy(), rows["phrase"].combine_chunks().cast(pa.large_string()).cast(pa.large_binary()), [], whole)
     found = words.withColumn("size", F.lit(1))
     for size in range(2, longest + 1):
         counts = keep(_count_phrases(docs, size, ranked, least))
         found = found.unionByName(_texts(counts, ranked).withColumn("size", F.lit(size)))
         if size < longest:
             top, whole = _most_frequent(counts.where("pair is not null"), numbers)
-            pairs = top.select("pair", "n").toPandas().sort_values(["n", "pair"], ascending=[False, True])["pair"].to_numpy(np.int64)
-            ranked = Ranked(ranked.langs, ranked.words, [*ranked.phrases, pairs], ranked.whole and whole)
+            pairs = top.select("pair", "n").toArrow().sort_by([("n", "descending"), ("pair", "ascending")])["pair"].to_numpy()
+            ranked = replace(ranked, phrases=[*ranked.phrases, pairs], whole=ranked.whole and whole)
     return keep(found), every.groupBy("lang").agg(F.sum("n").alias("words"))
 
 
