@@ -83,6 +83,8 @@ def mix(
     has. Documents that the mix does not take, and those without words, have
     one row with copy and position null and 0 words. Null sources are a source.
     """
+    if any(len(rates) != len(weights) for _, rates in phases):
+        raise ValueError(f"every phase needs a rate for each of the {len(weights)} weights")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = keep(docs.select("doc_id", "source", size.alias("size")))
     targets = source_targets(sizes, weights, share, limit, floor)

@@ -31,15 +31,17 @@ def running(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Co
 
     ``df`` is read twice, so keep it first when it is costly. Keys may not be
     null. The order within a group is by a hash of ``order`` and then by
-    ``order`` itself: fixed for given rows, and unrelated to their content.
+    ``order`` itself: fixed for given rows, unrelated to their content and the
+    same for any number of parts, as those are ranges of the hash.
     Rows equal in ``order`` follow each other in no set order.
     """
     spark = df.sparkSession
-    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts(spark))).cast("int"))
+    place = F.shiftrightunsigned(F.xxhash64(*order), 1)
+    dealt = df.withColumn("_place", place).withColumn("_part", F.floor(F.col("_place") / 2.0**63 * parts(spark)).cast("int"))
     held = dealt.groupBy(*keys, "_part").agg(*(F.sum(c).alias(f"_sum_{n}") for n, c in sums.items()))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = held.select(*keys, "_part", *(F.coalesce(F.sum(f"_sum_{n}").over(earlier), F.lit(0)).alias(f"_from_{n}") for n in sums))
-    before = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys, "_part").orderBy("_place", *order).rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.join(offsets, [*keys, "_part"])
     columns = {n: F.col(f"_from_{n}") + F.coalesce(F.sum(c).over(before), F.lit(0)) for n, c in sums.items()}
-    return placed.withColumns(columns).drop("_part", *(f"_from_{n}" for n in sums))
+    return placed.withColumns(columns).drop("_place", "_part", *(f"_from_{n}" for n in sums))
