@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -116,6 +117,13 @@ class WordIds:
         self.known |= {w: self.known[letters] + self.known[signs] for w, (letters, signs) in split.items()}
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """The words that this Python process has learned: Spark runs one task after another in it."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordIds(tokenizer)
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: str = "doc_id", text_col: str = "text", block_col: str | None = None) -> DataFrame:
     """Token ids of every whole text and ``end_id``, cut into pieces of at most ``limit``.
 
@@ -126,8 +134,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: s
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = WordIds(tokenizer)
+        ids_of = word_ids(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 256):
