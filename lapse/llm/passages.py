@@ -9,6 +9,8 @@ share it, and copies of the long window always choose the same.
 
 Before a shuffle, each task settles what repeats among the documents it reads
 together. It sends one row for each window, however common that window is.
+Whole texts that come again are found along with the first windows, and their
+windows need no comparison.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from lapse.sources.tables import read_table
 
@@ -51,6 +53,14 @@ def _over(values: np.ndarray, width: int, join: Callable) -> np.ndarray:
     return values
 
 
+def _split(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "surrogatepass").split()
+
+
+def _text_key(words: list[bytes]) -> bytes:
+    return xxh3_128_digest(b" ".join(words))
+
+
 def _together(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
     ends = batch["text"].str.len().fillna(0).cumsum()
     for _, part in batch.groupby((ends // TOGETHER).to_numpy()):
@@ -60,11 +70,10 @@ def _together(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
 class Windows:
     """Windows of ``length`` words of some texts, none of which crosses from one text into the next."""
 
-    def __init__(self, texts: list[str | None], length: int):
-        words = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
-        self.sizes = np.array([len(w) for w in words], np.int64)
-        self.words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, self.sizes.sum())
-        row, self.length = np.repeat(np.arange(len(texts)), self.sizes), length
+    def __init__(self, texts: list[list[bytes]], length: int):
+        sizes = [len(words) for words in texts]
+        self.words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(texts)), np.uint64, sum(sizes))
+        row, self.length = np.repeat(np.arange(len(texts)), sizes), length
         inside = row[: max(0, len(row) - length + 1)] == row[length - 1 :]
         self.at, self.row = np.flatnonzero(inside), row[: len(inside)][inside]
 
@@ -80,8 +89,8 @@ def _lengths(longest: int, shortest: int) -> list[int]:
     return found
 
 
-def _sent(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
-    """Each window of each document once: the first document of a window speaks for all that are read with it."""
+def _sent(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray, text: bool) -> pd.DataFrame:
+    """Each window or whole text of each document once: its first document speaks for all that are read with it."""
     order = np.lexsort((ids, hashes))
     hashes, checks, ids = hashes[order], checks[order], ids[order]
     same = np.r_[False, hashes[1:] == hashes[:-1]][: len(hashes)]
@@ -92,18 +101,32 @@ def _sent(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> pd.DataFra
     shared = np.logical_or.reduceat(later, first)[np.cumsum(~same) - 1] if len(ids) else later
     # A later one needs no answer. Its second hash is its own, which takes it to any task.
     checks = np.where(later, _scramble(ids.astype(np.uint64)) >> np.uint64(32), checks)
-    return pd.DataFrame({"hash": hashes.view(np.int64), "check": checks.view(np.int64), "id": ids, "later": later, "shared": shared})[once]
+    return pd.DataFrame({"hash": hashes.view(np.int64), "check": checks.view(np.int64), "id": ids, "later": later, "shared": shared, "text": text})[once]
 
 
 def repeated_windows(docs: DataFrame, words: int = 13, shortest: int = 7) -> DataFrame:
-    """Rows (id, windows) for ``docs`` (id, text): hashes of windows of ``words`` words that also start in a document with a smaller id."""
+    """What documents of ``docs`` (id, text) have in common with one that has a smaller id.
+
+    Rows (id, windows, copies): hashes of windows of ``words`` words, and keys
+    of whole texts, whose windows are not listed.
+    """
     marks = None
     lengths = _lengths(words, min(shortest, words))
     for before, length in zip([None, *lengths], lengths, strict=False):
 
         def compared(batches: Iterator[pd.DataFrame], before: int | None = before, length: int = length) -> Iterator[pd.DataFrame]:
             for part in (p for batch in batches for p in _together(batch)):
-                found = Windows(part["text"], words)
+                part = part[part["id"].notna()]
+                texts, ids = [_split(t) for t in part["text"]], part["id"].to_numpy(np.int64)
+                keys = np.frombuffer(b"".join(map(_text_key, texts)), np.uint64).reshape(-1, 2)
+                if before is None:
+                    yield _sent(keys[:, 0], keys[:, 1] >> np.uint64(32), ids, text=True)
+                else:
+                    copy = np.array([held is not None and key in held for key, held in zip(keys[:, 0].view(np.int64), part["copies"], strict=True)], bool)
+                    again = _sent(keys[copy, 0], keys[copy, 1], ids[copy], text=True)
+                    yield again.assign(later=True)
+                    texts, ids, part = [t for t, c in zip(texts, copy, strict=True) if not c], ids[~copy], part[~copy]
+                found = Windows(texts, words)
                 hashes, row = found.short(length), found.row
                 checks = _over(found.words, words, _joined_again)[found.at] >> np.uint64(32) if length == words else np.zeros_like(hashes)
                 if before:  # what two documents share in one text of this part they share in all
@@ -111,17 +134,18 @@ def repeated_windows(docs: DataFrame, words: int = 13, shortest: int = 7) -> Dat
                     alive = np.isin(found.short(before).view(np.int64), known)
                     hashes, checks, row = hashes[alive], checks[alive], row[alive]
                 new = np.r_[True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])][: len(hashes)]
-                yield _sent(hashes[new], checks[new], part["id"].to_numpy(np.int64)[row[new]])
+                yield _sent(hashes[new], checks[new], ids[row[new]], text=False)
 
         # The order of rows has to be the same whenever a task runs again, as it decides who speaks for whom.
-        texts = docs.where("id is not null") if marks is None else docs.join(marks, "id", "left").where("id is not null").sortWithinPartitions("id", F.xxhash64("text"))
-        sent = texts.mapInPandas(compared, "hash long, check long, id long, later boolean, shared boolean")
+        source = docs if marks is None else docs.join(marks, "id", "left").sortWithinPartitions("id", F.xxhash64("text"))
+        sent = source.mapInPandas(compared, "hash long, check long, id long, later boolean, shared boolean, text boolean")
         same = Window.partitionBy("hash", "check")
+        repeats = F.col("later") | (F.col("id") > F.min("id").over(same))
         if length < words:
-            repeats = F.max("shared").over(same) | (F.min("id").over(same) != F.max("id").over(same))
-        else:
-            repeats = F.col("later") | (F.col("id") > F.min("id").over(same))
-        marks = sent.select("id", "hash", repeats.alias("repeats")).where("repeats").groupBy("id").agg(F.collect_list("hash").alias("windows"))
+            repeats = F.when(F.col("text"), repeats).otherwise(F.max("shared").over(same) | (F.min("id").over(same) != F.max("id").over(same)))
+        marks = sent.select("id", "hash", "text", repeats.alias("repeats")).where("repeats").groupBy("id").agg(
+            F.collect_list(F.when(~F.col("text"), F.col("hash"))).alias("windows"), F.collect_list(F.when(F.col("text"), F.col("hash"))).alias("copies")
+        )
     return marks
 
 
@@ -140,11 +164,13 @@ def drop_repeats(docs: DataFrame, words: int = 13, shortest: int = 7, id_col: st
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (p for batch in batches for p in _together(batch)):
             rows = []
-            for doc, text, windows in zip(part["id"], part["text"], part["windows"], strict=True):
-                left = (text or "").encode("utf-8", "surrogatepass").split()
+            for doc, text, windows, copies in zip(part["id"], part["text"], part["windows"], part["copies"], strict=True):
+                left = _split(text)
                 size = len(left)
-                if windows is not None:
-                    found = Windows([text], words)
+                if copies is not None and np.frombuffer(_text_key(left), np.int64)[0] in copies:
+                    left = left if size < words else []
+                elif windows is not None and len(windows):
+                    found = Windows([left], words)
                     edges = np.zeros(size + 1, np.int64)
                     hit = found.at[np.isin(found.short(words).view(np.int64), windows)]
                     edges[hit] += 1
