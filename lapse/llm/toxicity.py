@@ -82,12 +82,12 @@ STEMS = range(4, 9)
 
 def clause_scores(text: str | None, lexicon: Lexicon, finder: ahocorasick.Automaton) -> tuple[float, float]:
     """The highest clause score of a whole text and the sum of all; 0 for clauses without insult or threat."""
-    text, best, total, read = (text or "").lower(), 0.0, 0.0, -1
+    text, best, total, read = (text or "").lower(), 0.0, 0.0, 0
     for end, length in finder.iter(text):
         begin = end - length + 1
         if begin < read or begin and text[begin - 1].isalpha():
             continue
-        first = max((text.rfind(c, 0, begin) for c in ".!?;:\n")) + 1
+        first = max(read, *(text.rfind(c, read, begin) + 1 for c in ".!?;:\n"))  # what is before has been read
         last = CLAUSES.search(text, end)
         read = last.start() if last else len(text)
         state, score = ("0",) * 3, 0.0
@@ -128,26 +128,32 @@ def _counted(rows: DataFrame, stems: bool, known: set[str], wanted: set[str] | N
 
 def _learned(toxic: DataFrame, clean: DataFrame, sizes: tuple[int, int], stems: bool, known: set[str], terms: int) -> dict[str, float]:
     """Log odds of the terms that mark toxic documents; at most ``terms`` of the most frequent ones."""
-    least = max(3, 0.005 * sizes[0])
-    often = {r["term"]: r["n"] for r in _counted(toxic, stems, known, None).where(F.col("n") >= least).orderBy(F.desc("n"), "term").limit(terms).collect()}
+    often = {r["term"]: r["n"] for r in _counted(toxic, stems, known, None).where(F.col("n") >= 3).orderBy(F.desc("n"), "term").limit(terms).collect()}
     also = {r["term"]: r["n"] for r in _counted(clean, stems, known, set(often)).collect()}
     # A low estimate of the toxic share: a few chance meetings in rare words are no evidence.
     odds = {t: np.log(((n - 1.3 * n**0.5) / sizes[0]) / ((also.get(t, 0) + 0.5) / (sizes[1] + 1))) for t, n in often.items()}
     return {t: float(w) for t, w in odds.items() if w >= np.log(30)}
 
 
-def fit(labelled: DataFrame, rows: int = 30_000, terms: int = 20_000) -> Model:
+def draw(labelled: DataFrame, key: str, rows: int = 30_000) -> DataFrame:
+    """A random sample of about ``rows`` rows of each label, with ``share``: how much of its label is in it."""
+    usable = labelled.withColumn("toxic", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
+    held = usable.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    share = F.get(F.lit([min(1.0, rows / max(1, n)) for n in held]), F.col("toxic"))
+    return usable.withColumn("share", share).where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1e6 * F.col("share"))
+
+
+def fit(labelled: DataFrame, rows: int = 30_000, terms: int = 100_000) -> Model:
     """Learn from (text, toxic), of which a random sample of about ``rows`` rows of each label is used.
 
-    The curve's intercept makes up for labels sampled at different shares.
+    ``labelled`` may be such a sample already, with a column ``share``. The
+    curve's intercept makes up for labels sampled at different shares.
     Rows with a null text or label don't count. Without labels of both kinds
     the model gives every document the score 0.
     """
-    usable = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    held = usable.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
-    shares = [min(1.0, rows / max(1, n)) for n in held]
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.get(F.lit([1e6 * s for s in shares]), F.col("toxic"))
-    sample = keep(usable.where(F.col("toxic").isin(0, 1) & drawn).distinct())
+    drawn = labelled if "share" in labelled.columns else draw(labelled.where("text is not null").select("text", "toxic"), "text", rows)
+    sample = keep(drawn.where("text is not null").select("text", "toxic", "share").distinct())
+    shares = [sample.where(F.col("toxic") == k).agg(F.max("share")).first()[0] for k in (0, 1)]
     toxic, clean = sample.where("toxic = 1"), sample.where("toxic = 0")
     sizes = toxic.count(), clean.count()
     if not all(sizes):
@@ -189,9 +195,13 @@ def toxicity(model: Model) -> Column:
     return score("text")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their label, without the fifth of the documents that is held out."""
-    return docs.select("doc_id", "text").where(~held_out()).join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic")
+def labelled_documents(docs: DataFrame, labels: DataFrame, rows: int = 30_000) -> DataFrame:
+    """A sample of texts with their label, without the fifth of the documents that is held out.
+
+    It is drawn from the labels alone, about ``rows`` of each kind, so the documents are read once and not shuffled.
+    """
+    drawn = draw(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id", rows)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic", "share")
 
 
 def held_out() -> Column:
