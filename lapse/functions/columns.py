@@ -108,6 +108,16 @@ def unstack(wide: DataFrame, rows) -> DataFrame:
     return wide.select(F.inline(F.array(*[F.struct(*r) for r in rows])))
 
 
+def row_key(df: DataFrame) -> Column:
+    """128 bits that tell the rows of ``df`` apart, nulls included.
+
+    Among 10 ** 13 different rows, two share a key with a chance below one in
+    a million million."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    nulls = F.concat(F.lit(""), *[F.when(c.isNull(), "1").otherwise("0") for c in columns])  # hashes pass over nulls
+    return F.struct(F.xxhash64(nulls, *columns).alias("a"), F.xxhash64(F.lit("second"), nulls, *columns).alias("b"))
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, null when den is zero or null."""
     return F.when(den != 0, num / den)

@@ -4,6 +4,7 @@ split stages, the stage runner and the two combined reports."""
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,14 @@ def verify_source_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def acquire_exports(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Verify the landed files, and load them only if every listed one is as the manifest says.
+
+    The verification table is written first; a bad file then stops the run."""
+    landed.require_listed_ok(verify_source_files(spark, base_dir))
+    return ingest_exports(spark, base_dir, root)
+
+
 def write_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = clean_table(read_table(spark, base_dir, EXTRACT), TELECOM)
     return stages.write_stage(clean, "clean", run_dir(spark, "stages"), stages.clean_schema(TELECOM))
@@ -49,12 +58,16 @@ def stage_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_stage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean table when the gate passes; no rows when it fails."""
-    extract = read_table(spark, base_dir, EXTRACT)
+    """The clean table when the gate passes; no rows when it fails.
+
+    A failed gate is told in ``stage_log`` beside the rule results, with the failing rules, and as a warning."""
+    extract, root = read_table(spark, base_dir, EXTRACT), run_dir(spark, "stages")
     try:
-        _, clean = stages.clean_stage(extract, run_dir(spark, "stages"), TELECOM)
+        _, clean = stages.clean_stage(extract, root, TELECOM)
         return clean
-    except stages.StageFailed:
+    except stages.StageFailed as failure:
+        warnings.warn(str(failure), stacklevel=2)
+        _log(spark, root, [("clean", "failed", None, str(failure))])
         return spark.createDataFrame([], stages.clean_schema(TELECOM))
 
 
@@ -66,6 +79,12 @@ def split_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     return stages.split_stage(profiling.feature_rows(spark, base_dir), run_dir(spark, "stages"), TELECOM)
 
 
+def _log(spark: SparkSession, root: str, rows: list[tuple]) -> DataFrame:
+    out = spark.createDataFrame(rows, "stage string, status string, rows bigint, error string")
+    out.write.mode("append").parquet(os.path.join(root, "stage_log"))
+    return out
+
+
 CANONICAL_ORDER = ("clean", "features", "split", "train", "select", "adopt", "explain", "predict")
 
 
@@ -104,9 +123,7 @@ def run_named_stages(spark: SparkSession, base_dir: str, names=None, resume_from
             log.append((name, "ok", runners[name]().count(), None))
         except Exception as error:  # told in the log, and no later stage runs
             log.append((name, "failed", None, str(error)[:1000]))
-    out = spark.createDataFrame(log, "stage string, status string, rows bigint, error string")
-    out.write.mode("append").parquet(os.path.join(root, "stage_log"))
-    return out
+    return _log(spark, root, log)
 
 
 def run_stages(spark: SparkSession, base_dir: str) -> DataFrame:

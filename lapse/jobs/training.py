@@ -36,7 +36,7 @@ from lapse.operators.models import FAMILIES
 from lapse.operators.preprocess import Preprocessing, fit_preprocessing
 from lapse.operators.scoring import ModelScorer, batch_score, score_summary
 from lapse.operators.split import stratified_split
-from lapse.plans.stages import latest_version, read_stage, write_stage_table
+from lapse.plans.stages import read_stage, stage_folder, write_stage_table
 from lapse.session import ensure_checkpoint_dir, run_dir, work_dir
 from lapse.sources.tables import path_exists, written
 
@@ -76,7 +76,7 @@ class TrainingData:
         source = fingerprint(features).first()
         root = os.path.join(work_dir(spark), "training", source["fingerprint"][:16])
         rows_path, prep_path = os.path.join(root, "rows"), os.path.join(root, "preprocessing")
-        if latest_version(spark, rows_path) is None:
+        if stage_folder(spark, rows_path) is None:
             rows = with_label(stratified_split(features, TELECOM))
             prep = fit_preprocessing(rows.where("split = 'train'"))
             write_stage_table(spark.createDataFrame([(prep.to_json(),)], "value string"), prep_path)
@@ -319,6 +319,33 @@ def adoption_review(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "role string, family string, auc_pr double, recall_pos double, auc_roc double, delta_auc_pr double, delta_recall_pos double")
 
 
+def review_retraining(data: TrainingData, registry: Registry) -> DataFrame:
+    """Models retrained on ``data``, the best of them against the production model of ``registry``, which stays as it is.
+
+    Validation and test rows of customers that the production model learned
+    from are left out for both. The retrained model is recommended if it is
+    better on validation; a person decides."""
+    retrained = choose(newest_runs(data, "default") or train_candidates(data).collect())
+    current = registry.data
+    production = run_of(current, registry.champion()["run_id"])
+    known = current.part("train").select(TELECOM.id_column).distinct()
+    own_inputs = data.frame.withColumn("features_vec", array_to_vector(current.prep.vector()))
+    found = []
+    for role, source, run, frame in (("production", current, production, own_inputs), ("retrained", data, retrained, data.frame)):
+        model = load_model(source.spark, run["run_id"], run["family"])
+        unseen = frame.join(known, TELECOM.id_column, "left_anti")
+        val, test = (evaluate(model, unseen.where(F.col("split") == split)) for split in ("validation", "test"))
+        sizes = source.rows("train"), val["rows"] or 0, test["rows"] or 0
+        found.append([role, run["family"], *sizes, val["auc_pr"], val["recall_pos"], test["auc_pr"], test["recall_pos"], False])
+    (old, old_recall), (new, new_recall) = (row[5:7] for row in found)
+    found[1][-1] = old is not None and new is not None and (new, new_recall) > (old, old_recall)
+    return data.spark.createDataFrame(
+        [tuple(row) for row in found],
+        "role string, family string, train_rows bigint, val_rows bigint, test_rows bigint, val_auc_pr double, val_recall_pos double, "
+        "test_auc_pr double, test_recall_pos double, recommended boolean",
+    )
+
+
 def revert_adoption(registry: Registry, features: DataFrame) -> DataFrame:
     """Put the model before the last adoption back into production and score all ``features`` with it.
 

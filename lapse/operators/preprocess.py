@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.contract import CATEGORICAL_INPUTS, NUMERIC_INPUTS
+from lapse.operators.quantiles import exact_quantiles
 
 
 @dataclass
@@ -135,8 +136,9 @@ def fit_preprocessing(train: DataFrame, numeric=NUMERIC_INPUTS, categorical=CATE
     """Fit every statistic on ``train`` (the training rows only)."""
     numeric, categorical = tuple(numeric), tuple(categorical)
     model = Preprocessing(numeric=numeric, categorical=categorical)
-    med = train.agg(*[F.percentile(F.col(n).cast("double"), 0.5).alias(n) for n in numeric]).first()
-    model.medians = {n: med[n] for n in numeric}
+    values = train.select(*[F.col(n).cast("double").alias(n) for n in numeric]).unpivot([], list(numeric), "feature", "value")
+    middle = {r["feature"]: r["quantiles"][0] for r in exact_quantiles(values, "feature", "value", [0.5]).collect()}
+    model.medians = {n: middle.get(n) for n in numeric}
     imputed = [
         (F.coalesce(F.col(n).cast("double"), F.lit(model.medians[n])) if model.medians[n] is not None else F.col(n).cast("double")).alias(n)
         for n in numeric

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lapse.contract import PROFILED_NUMERICS, TELECOM, TENURE_LABELS, Contract
 from lapse.functions.columns import count_if, pearson, safe_ratio, unstack
+from lapse.operators.quantiles import exact_quantiles
 
 QUANTILE_BINS = 8
 HISTOGRAM_BINS = 40
@@ -70,13 +71,11 @@ def _summary_aggs(name: str):
         F.avg(c).alias(f"{name}__mean"),
         F.stddev_samp(c).alias(f"{name}__std"),
         F.min(c).alias(f"{name}__min"),
-        F.percentile(c, [0.25, 0.5, 0.75]).alias(f"{name}__q"),
         F.max(c).alias(f"{name}__max"),
     ]
 
 
-def _summary_row(c: str):
-    q = F.col(f"{c}__q")
+def _summary_row(c: str, q):
     return [
         F.lit(c).alias("column"),
         F.col(f"{c}__n").cast("bigint").alias("n"),
@@ -91,13 +90,11 @@ def _summary_row(c: str):
 
 
 def numeric_summary(clean: DataFrame, columns=PROFILED_NUMERICS) -> DataFrame:
-    """n, mean, sample std, min, interpolated quartiles and max per column.
-
-    Spark's exact ``percentile`` keeps one counter per distinct value and
-    merges them after a partial aggregation, so its memory follows the
-    number of distinct values, not rows."""
+    """n, mean, sample std, min, interpolated quartiles and max per column."""
     wide = clean.agg(*[a for c in columns for a in _summary_aggs(c)])
-    return unstack(wide, [_summary_row(c) for c in columns])
+    quartiles = exact_quantiles(_long(clean, columns, "double"), "column", "value", [0.25, 0.5, 0.75])
+    found = quartiles.agg(F.map_from_entries(F.collect_list(F.struct("column", "quantiles"))).alias("_quartiles"))  # a row for each column
+    return unstack(wide.crossJoin(found), [_summary_row(c, F.try_element_at("_quartiles", F.lit(c))) for c in columns])
 
 
 def approx_numeric_summary(clean: DataFrame, columns=PROFILED_NUMERICS, relative_error: float = 0.001) -> DataFrame:
@@ -117,7 +114,7 @@ def approx_numeric_summary(clean: DataFrame, columns=PROFILED_NUMERICS, relative
             F.max(x).alias(f"{c}__max"),
         ]
     wide = clean.agg(*aggs)
-    return unstack(wide, [_summary_row(c) for c in columns])
+    return unstack(wide, [_summary_row(c, F.col(f"{c}__q")) for c in columns])
 
 
 def iqr_outliers(clean: DataFrame, columns=PROFILED_NUMERICS) -> DataFrame:
@@ -209,12 +206,9 @@ def rate_by_quantile_bin(clean: DataFrame, contract: Contract = TELECOM, columns
         F.count("_t").alias("rows"),
         count_if(F.col("_t") == contract.positive).alias("positives"),
     )
-    probs = [i / bins for i in range(bins + 1)]
-    stats = values.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.sum("cnt").alias("n"),
-        F.array_distinct(F.percentile(F.col("value"), probs, F.col("cnt"))).alias("edges"),
-    )
+    edges = exact_quantiles(values, "column", "value", [i / bins for i in range(bins + 1)], F.col("cnt"))
+    stats = values.groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"), F.sum("cnt").alias("n"))
+    stats = stats.join(edges.select("column", F.array_distinct("quantiles").alias("edges")), "column")
     # One row per profiled column: a proven, tiny broadcast.
     joined = values.join(F.broadcast(stats), "column")
     each_value = (F.col("n_distinct") <= bins) | (F.col("n") <= bins)

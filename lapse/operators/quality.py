@@ -26,6 +26,7 @@ from lapse.functions.columns import (
     is_unparsable,
     matches,
     numeric_value,
+    row_key,
     unstack,
 )
 
@@ -167,8 +168,10 @@ def check_ids(df: DataFrame, contract: Contract = TELECOM) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row: ``rows`` and ``duplicate_rows`` (rows minus distinct rows;
-    null equals null and NaN equals NaN, as in Spark's grouping)."""
-    per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    null equals null and NaN equals NaN, as in Spark's grouping).
+
+    Only a key of each row is shuffled, not the row."""
+    per_row = df.groupBy(row_key(df).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
@@ -327,22 +330,15 @@ def quality_gate(df: DataFrame, contract: Contract = TELECOM, rules=DEFAULT_RULE
     cleaning. Each rule that needs an absent column fails on its own and
     never hides the others.
 
-    The table is read once and shuffled once: rows are grouped whole with
-    their multiplicity ``n`` (partial counts inside each task first, so a
-    row repeated a billion times stays one counter per task). Whole-row
-    repeats are ``sum(n - 1)``, every row predicate is counted as
-    ``sum(n)`` over the distinct rows meeting it, and id repeats come from
-    regrouping the distinct rows by id."""
+    Row predicates are counted where the rows are read. Repeats need a
+    shuffle, of ids and 128-bit keys of rows only (partial counts inside each
+    task first, so a row repeated a billion times stays one counter per task)."""
     terms = [r.terms(df, contract) for r in rules]
-    n = F.col("__n")
-    per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    aggs = [F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias(DUPLICATE_ROWS)]
-    for i, t in enumerate(terms):
-        aggs += [F.coalesce(F.sum(F.when(p, n)), F.lit(0)).cast("bigint").alias(f"t{i}_{j}") for j, p in enumerate(t.predicates)]
-    wide = per_row.agg(*aggs)
+    wide = df.agg(F.count("*").alias("__rows"), *[count_if(p).cast("bigint").alias(f"t{i}_{j}") for i, t in enumerate(terms) for j, p in enumerate(t.predicates)])
+    if any(DUPLICATE_ROWS in t.measures for t in terms):
+        wide = wide.crossJoin(duplicate_rows(df).select(DUPLICATE_ROWS))
     if any(ID_REPEATS in t.measures for t in terms):
-        per_id = per_row.groupBy(F.col(contract.id_column)).agg(F.sum(n).alias("__m"))
-        wide = wide.crossJoin(per_id.agg(F.coalesce(F.sum(F.col("__m") - 1), F.lit(0)).cast("bigint").alias(ID_REPEATS)))
+        wide = wide.crossJoin(id_repeats(df, contract).select(F.col("repeats").alias(ID_REPEATS)))
     counts = []
     for i, t in enumerate(terms):
         parts = [F.col(f"t{i}_{j}") for j in range(len(t.predicates))] + [F.col(m) for m in t.measures]

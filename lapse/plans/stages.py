@@ -1,11 +1,11 @@
 """Pipeline stages that write their tables: clean, features and split, with
 versioned stage folders and lineage records.
 
-A stage folder holds one sub-folder per write (``v=<time>-<id>``); Spark's
-commit marker ``_SUCCESS`` is written last, and readers take the newest
-committed version. A new write therefore replaces the stage's content as a
-whole, and a failed write leaves the previous version readable. Nothing is
-deleted.
+A stage folder holds exactly the rows of its last write, so any reader can
+open it. New rows are written beside it (``<stage>.new-...``) and take its place
+by renaming; the earlier rows stay beside it (``<stage>.old-...``), as nothing is
+deleted. A write that fails leaves the folder alone. If a run ends between the
+two renames, the next one that looks for the stage completes the second.
 """
 
 from __future__ import annotations
@@ -50,38 +50,47 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def latest_version(spark: SparkSession, stage_path: str) -> str | None:
-    """Newest committed version folder of a stage, or None."""
+def _turn(name: str) -> tuple[str, bool]:
+    """When a folder beside a stage was set aside or written, and whether it is the new one."""
+    kind, _, turn = name.rpartition(".")[2].partition("-")
+    return turn, kind == "new"
+
+
+def stage_folder(spark: SparkSession, stage_path: str) -> str | None:
+    """The stage's folder, after completing a replacement that broke off; None if nothing was ever written."""
     fs, p = _fs(spark, stage_path)
-    if not fs.exists(p):
+    if fs.exists(p):
+        return stage_path
+    if not fs.exists(p.getParent()):
         return None
-    jvm = spark.sparkContext._jvm
-    versions = sorted(
-        (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("v=")),
-        reverse=True,
-    )
-    for v in versions:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(stage_path, v, "_SUCCESS"))):
-            return os.path.join(stage_path, v)
-    return None
+    whole = lambda s: fs.exists(_fs(spark, os.path.join(s.getPath().toString(), "_SUCCESS"))[1])
+    beside = [s for s in fs.listStatus(p.getParent()) if s.getPath().getName().startswith((f"{p.getName()}.new-", f"{p.getName()}.old-")) and whole(s)]
+    # Only a replacement moves the stage away. The rows that it was to bring are the newest.
+    newest = max((s.getPath() for s in beside), key=lambda path: _turn(path.getName()), default=None)
+    return stage_path if newest is not None and fs.rename(newest, p) else None
 
 
 def write_stage_table(df: DataFrame, stage_path: str, partition_by=None) -> str:
-    """Write ``df`` as the stage's new version; returns the version folder."""
-    version = os.path.join(stage_path, f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    """Replace the stage's rows by ``df``; returns the stage's folder."""
+    spark, turn = df.sparkSession, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    there = stage_folder(spark, stage_path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(version)
-    return version
+    writer.parquet(f"{stage_path}.new-{turn}")
+    fs, p = _fs(spark, stage_path)
+    if there and not fs.rename(p, _fs(spark, f"{stage_path}.old-{turn}")[1]):
+        raise OSError(f"{stage_path} could not be moved aside")
+    if not fs.rename(_fs(spark, f"{stage_path}.new-{turn}")[1], p):
+        raise OSError(f"the new rows could not be moved to {stage_path}")
+    return stage_path
 
 
 def read_stage(spark: SparkSession, stage_path: str, schema: T.StructType | None = None) -> DataFrame:
-    version = latest_version(spark, stage_path)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {stage_path}")
+    if stage_folder(spark, stage_path) is None:
+        raise FileNotFoundError(f"no rows were ever written to {stage_path}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version)
+    return reader.parquet(stage_path)
 
 
 def write_stage(df: DataFrame, stage: str, root: str, schema: T.StructType | None = None, partition_by=None) -> DataFrame:

@@ -1,22 +1,16 @@
 """Streaming scoring of arriving requests with Structured Streaming.
 
 Each micro-batch is validated; invalid deliveries go to a quarantine table
-with their error fields. Only the first delivery of a request id is scored:
-within a batch the earliest arrival wins (a partial ``min`` aggregate), and
-ids already seen in earlier batches are removed with an anti join against
-the ``seen`` table kept beside the checkpoint. Repeats of a request arrive
-within ``REPEAT_WINDOW`` of its first delivery, so the ``seen`` table is
-partitioned by day of arrival and each batch reads only the days from
-one window before its earliest arrival: the lookup stays the size of the
-window however long the stream runs. Valid first deliveries go
-through the same cleaning, feature and scoring projections as batch
-scoring and are appended to the sink.
-
-Every write of batch ``n`` goes to a ``batch=n`` partition in overwrite
-mode and the seen-ids lookup ignores batch ``n`` itself, so a batch that is
-replayed after a failure rewrites exactly the same rows: a restart from the
-checkpoint loses nothing and repeats nothing. The scorer is created once
-per query run and captured by the batch function.
+with their error fields. Only the first delivery of a request id counts, and
+deliveries may reach the stream in any order. So every batch appends a verdict
+on the earliest delivery it has of each request: its score, or that it is
+invalid. Readers keep the earliest verdict of all batches, which makes the
+result the same as that of one batch over all requests.
+
+Every write of batch ``n`` goes to a ``batch=n`` folder in overwrite mode, so a
+batch that is replayed after a failure rewrites exactly the same rows: a
+restart from the checkpoint loses nothing and repeats nothing. The scorer is
+created once per query run and captured by the batch function.
 """
 
 from __future__ import annotations
@@ -31,31 +25,15 @@ from lapse.operators.cleaning import clean_table, engineer_features
 from lapse.sources.requests import first_deliveries, raw_rows, with_validation
 
 KEYS = ("request_id", "received_at")
-REPEAT_WINDOW_SECONDS = 3600
-SEEN = "request_id bigint, received_at timestamp, valid boolean, day bigint, batch bigint"
-
-
-DAY_SECONDS = 86400
-
-
-def _day(ts):
-    return F.floor(F.unix_seconds(ts) / F.lit(DAY_SECONDS)).cast("bigint")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def score_batch(batch: DataFrame, scorer, threshold: float = 0.5, contract: Contract = TELECOM) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(first deliveries' keys, scored valid first deliveries, quarantined
-    invalid deliveries) of one batch of requests."""
+    """(invalid first deliveries' keys, scored valid first deliveries,
+    quarantined invalid deliveries) of one batch of requests."""
     quarantine = with_validation(batch, "payload", contract).where(~F.col("valid")).select(
         "request_id", "received_at", "error_fields", "payload"
     )
     first = with_validation(first_deliveries(batch), "payload", contract)
-    keys = first.select("request_id", "received_at", "valid")
     raw = raw_rows(first.where("valid"), contract, keep=KEYS)
     feats = engineer_features(clean_table(raw, contract, keep=KEYS), contract, keep=KEYS)
     scored = scorer.probability(feats).select(
@@ -65,12 +43,12 @@ def score_batch(batch: DataFrame, scorer, threshold: float = 0.5, contract: Cont
         "churn_prob",
         F.when(F.col("churn_prob") >= F.lit(threshold), F.lit("Yes")).otherwise(F.lit("No")).alias("churn_class"),
     )
-    return keys, scored, quarantine
+    return first.where(~F.col("valid")).select(*KEYS), scored, quarantine
 
 
 class StreamScorer:
     """Scores a stream of request rows into ``<root>/predictions``, with
-    ``<root>/quarantine``, ``<root>/seen`` and ``<root>/checkpoint``."""
+    ``<root>/quarantine`` and ``<root>/checkpoint``."""
 
     def __init__(self, spark: SparkSession, root: str, scorer, threshold: float = 0.5, contract: Contract = TELECOM):
         self.spark = spark
@@ -85,37 +63,10 @@ class StreamScorer:
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path(name), f"batch={batch_id}"))
 
-    def _not_seen(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """First deliveries whose id no earlier batch delivered within the
-        repeat window before this batch's earliest arrival."""
-        seen_path = self.path("seen")
-        if not _exists(self.spark, seen_path):
-            return keys
-        earliest = keys.agg(F.min(F.unix_seconds("received_at")).alias("t")).first()["t"]
-        if earliest is None:
-            return keys
-        since = earliest - REPEAT_WINDOW_SECONDS
-        seen = (
-            self.spark.read.schema(SEEN).parquet(seen_path)  # a first write that broke off leaves no file to take it from
-            .where((F.col("day") >= F.lit(since // DAY_SECONDS)) & (F.col("batch") < batch_id))
-            .where(F.unix_seconds("received_at") >= F.lit(since))
-            .select("request_id")
-        )
-        return keys.join(seen, "request_id", "left_anti")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keys, scored, quarantine = score_batch(batch, self.scorer, self.threshold, self.contract)
-        keys = self._not_seen(keys, batch_id).checkpoint(eager=True)
-        # A replayed batch replaces only its own (day, batch) folders.
-        (
-            keys.select("request_id", "received_at", "valid", _day(F.col("received_at")).alias("day"), F.lit(batch_id).alias("batch"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch")
-            .parquet(self.path("seen"))
-        )
-        fresh = keys.where("valid").select("request_id", "received_at")
-        self._write(scored.join(fresh, ["request_id", "received_at"], "left_semi").select(*scored.columns), "predictions", batch_id)
+        invalid, scored, quarantine = score_batch(batch, self.scorer, self.threshold, self.contract)
+        verdicts = scored.withColumn("valid", F.lit(True)).unionByName(invalid.withColumn("valid", F.lit(False)), allowMissingColumns=True)
+        self._write(verdicts, "predictions", batch_id)
         self._write(quarantine, "quarantine", batch_id)
 
     def start(self, source: DataFrame, trigger_once: bool = True):
@@ -124,9 +75,11 @@ class StreamScorer:
         return writer.start()
 
     def predictions(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("predictions")).select(
-            "request_id", self.contract.id_column, "received_at", "churn_prob", "churn_class"
-        )
+        """One row for each request whose earliest delivery so far is valid."""
+        columns = [self.contract.id_column, "churn_prob", "churn_class"]
+        earliest = F.min(F.struct("received_at", "valid", *columns)).alias("first")
+        found = self.spark.read.parquet(self.path("predictions")).groupBy("request_id").agg(earliest).where("first.valid")
+        return found.select("request_id", f"first.{columns[0]}", "first.received_at", "first.churn_prob", "first.churn_class")
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.path("quarantine")).drop("batch")
