@@ -1,8 +1,8 @@
 """Order-independent table fingerprints.
 
 A fingerprint depends only on the multiset of rows and on the column names
-and types. Each row is serialised with its column names (nulls marked
-explicitly), hashed with SHA-256, and two 60-bit slices of the digest are
+and types. Each row is serialised with the length before every value (nulls
+marked explicitly), hashed with SHA-256, and two 60-bit slices of the digest are
 summed as exact decimals. Sums do not depend on row order or partitioning,
 a repeated row adds its hash twice, and any changed value changes the sum
 except with negligible probability. The aggregate is partial and
@@ -20,8 +20,8 @@ def _row_text(df: DataFrame) -> Column:
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         value = F.to_json(F.struct(c.alias("v"))) if f.dataType.typeName() in ("array", "map", "struct") else c.cast("string")
-        parts.append(F.coalesce(F.concat(F.lit("="), value), F.lit("␀")))
-    return F.concat_ws("␟", *parts)
+        parts.append(F.coalesce(F.concat(F.length(value), F.lit(":"), value), F.lit("null")))  # lengths tell where a value ends
+    return F.concat(F.lit(""), *parts)
 
 
 def fingerprint_columns(df: DataFrame) -> list[Column]:

@@ -152,10 +152,11 @@ class PredictionStore:
         """Insert-if-absent load of one scored batch: the source row is
         appended first, then the predictions of customers not yet stored.
         Returns rows offered and rows inserted."""
+        records = records.checkpoint(eager=True)
         offered = offered_rows(records).checkpoint(eager=True)
         n_offered = offered.count()
         registry = self.registry()
-        new_source = registry_after(registry, digest, path, n_offered).join(registry.select("sha256"), "sha256", "left_anti")
+        new_source = registry_after(registry, digest, path, records.count()).join(registry.select("sha256"), "sha256", "left_anti")
         new_source.write.mode("append").parquet(self.registry_path)
         fresh = new_predictions(self.predictions(), offered).checkpoint(eager=True)
         n_new = fresh.count()

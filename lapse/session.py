@@ -52,10 +52,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         current = fallback or tempfile.mkdtemp(prefix="lapse-checkpoint-")
-        spark.conf.set(CHECKPOINT_KEY, current)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
-    return spark.conf.get(CHECKPOINT_KEY, current)
+    return spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession) -> str:
