@@ -33,13 +33,17 @@ NEAR = 40
 
 #: Layouts that only keys have.
 KEYS = re.compile(r"(?:AKIA|ASIA)[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_\-]{35}|sk_live_[A-Za-z0-9]{16,}")
+#: A private key in its armour, whose lines are one secret. One that is cut off is judged by its lines.
+KEY_BLOCK = re.compile(r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----(?:(?!-----)[\s\S])*-----END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----")
 NAMES = r"(?:password|passwd|pwd|secret|token|api_?key|auth)"
 #: Every name has one of these; most texts have none, which is quick to see.
 NAME_PARTS = ("passw", "pwd", "secret", "token", "apikey", "api_key", "auth")
 ASSIGNED = re.compile(NAMES + r"\W{1,4}$", re.I)
 #: With a sign between name and value, any value is a secret; without one, "secret recipe" looks the same.
 SIGNED = re.compile(NAMES + r"[^\w\n]{0,3}[=:][^\w\n]{0,3}$", re.I)
-NUMBER_SIGNED = re.compile(r"(?:password|passwd|pwd)[^\w\n]{0,3}[=:][^\w\n]{0,3}$", re.I)
+#: After such a name even a number or what looks like a host name is a secret, but not an empty value or another name.
+PASSWORD_SIGNED = re.compile(r"(?:password|passwd|pwd)[^\w\n]{0,3}[=:][^\w\n]{0,3}$", re.I)
+NO_PASSWORD = re.compile(r"none|null|true|false|https?:\S*|(?:[a-z]+\.)+(?:password|passwd|pwd)", re.I)
 #: A key as long as its layout says, and a value after a name: up to the closing quote, or else to a space or separator.
 WHOLE_KEY = re.compile(f"(?:{KEYS.pattern})(?![A-Za-z0-9])")
 VALUE = re.compile(NAMES + r"""(?:\W{0,3}(?P<quote>["'`])(?P<quoted>[^\s"'`](?:[^"'`\n]*[^\s"'`])?)(?P=quote)|\W{0,3}[^\w+/.@\-](?P<plain>[^\s"'`<>()\[\]{},;&|=:][^\s"'`<>()\[\]{},;&|]*))""", re.I)
@@ -94,16 +98,17 @@ def _covered(value: str, words: set[str]) -> float:
 def candidates(text: str) -> Iterator[tuple[int, str]]:
     """Strings of a whole text that may be secrets, with their start; none overlaps another.
 
-    Values after a name and keys count at any length, other strings if they
+    Values after a name, keys and whole key blocks count at any length, other strings if they
     have a digit and at least ``SHORTEST`` characters.
     """
     lower = text.lower()
     named = [m.span("quoted" if m["quoted"] else "plain") for m in VALUE.finditer(text)] if any(part in lower for part in NAME_PARTS) else []
+    blocks = {m.span() for m in KEY_BLOCK.finditer(text)} if "-----BEGIN" in text else set()
     end = 0
-    for start, stop in sorted(named + [m.span() for m in WHOLE_KEY.finditer(text)], key=lambda span: (span[0], -span[1])):
+    for start, stop in sorted([*blocks, *named, *(m.span() for m in WHOLE_KEY.finditer(text))], key=lambda span: (span[0], -span[1])):
         if start < end:
             continue
-        value = text[start:stop].rstrip(".-")
+        value = text[start:stop] if (start, stop) in blocks else text[start:stop].rstrip(".-")
         if value:
             yield from _with_digits(text, end, start)
             yield start, value
@@ -127,9 +132,13 @@ def _with_digits(text: str, end: int, stop: int) -> Iterator[tuple[int, str]]:
 
 def form(value: str, before: str, after: str, words: set[str]) -> int | None:
     """1 for a secret and 0 for a harmless string, where the form or the name before it tells."""
-    if KEYS.fullmatch(value) or value.isdigit() and NUMBER_SIGNED.search(before):
+    if KEYS.fullmatch(value) or KEY_BLOCK.match(value):
         return 1
-    if HARMLESS.fullmatch(value) or after.startswith("("):  # a call is no value
+    if after.startswith("("):  # a call is no value
+        return 0
+    if PASSWORD_SIGNED.search(before) and not NO_PASSWORD.fullmatch(value):
+        return 1
+    if HARMLESS.fullmatch(value):
         return 0
     if SIGNED.search(before) or len(value) >= SHORTEST and DIGITS.search(value) and ASSIGNED.search(before):
         return 1
