@@ -58,14 +58,15 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document once, and those of sources below their target again, in training order."""
     copies = mix(docs, floor=1.0).select("doc_id", "copy", "position").dropDuplicates(["doc_id", "copy"])
-    return in_order(docs.join(copies, "doc_id", "left")).select(*docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))  # columns of documents may be called copy or position
+    return in_order(rows.join(copies, "doc_id", "left")).select("row.*")
 
 
 def in_blocks(docs: DataFrame, most: int = 32, least: int = 200) -> DataFrame:
     """Add ``block``: which of up to ``most`` consecutive parts of the written order a row is in.
 
     ``docs`` has to be read from files. Blocks have ``least`` rows or more, so
-    that their sequences can be filled well.
+    that their sequences can be filled well. A column ``block`` of ``docs`` is replaced.
     """
     rows = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     in_turn = Window.orderBy(F.regexp_extract("_file", r"part-(\d+)[^/]*$", 1).try_cast("long"), "_file")
@@ -74,7 +75,7 @@ def in_blocks(docs: DataFrame, most: int = 32, least: int = 200) -> DataFrame:
     )
     blocks = F.greatest(F.lit(1), F.least(F.lit(most), F.floor(F.col("_all") / least)))
     block = F.floor((F.col("_before") + F.col("_row")) * blocks / F.col("_all"))
-    return rows.join(F.broadcast(files), "_file").select(*docs.columns, block.alias("block"))
+    return rows.join(F.broadcast(files), "_file").select(*(c for c in docs.columns if c.lower() != "block"), block.alias("block"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
