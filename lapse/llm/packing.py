@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -26,8 +28,8 @@ from lapse.sources.tables import read_table
 
 #: Words whose ids a task remembers before it starts to remember anew.
 REMEMBERED = 1_000_000
-#: Letters and the ASCII signs after them, but for the apostrophe, which the tokenizer takes apart.
-LETTERS_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+#: ASCII signs that may follow the letters of a word: all but the apostrophe, which the tokenizer takes apart.
+SIGNS = string.punctuation.replace("'", "")
 
 
 @dataclass
@@ -69,11 +71,6 @@ def patterns(histogram: dict[int, int], limit: int) -> list[Pattern]:
 SPACED = re.compile(r"[\S\x1c-\x1f]+")
 
 
-def _words(text: str | None) -> list[str]:
-    text = text or ""
-    return SPACED.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-
-
 class WordIds:
     """Ids of words without white space, as little-endian 32-bit numbers, each worked out once.
 
@@ -86,6 +83,20 @@ class WordIds:
         mark, vocabulary = self.model.model.end_of_word_suffix, self.model.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for piece, i in vocabulary.items() if mark and piece.endswith(mark)]] = True
+        self.added = [token.content for token in self.model.get_added_tokens_decoder().values()]
+
+    def words(self, text: str | None) -> list[str]:
+        """Words of a text, in lower case where the tokenizer gets the same ids from it.
+
+        It composes letters before it lowers them, knows no form of sigma for
+        word ends, and tells its added tokens by their case.
+        """
+        text = text or ""
+        lower = text.lower()
+        plain = text.isascii() or "\u03a3" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lower)
+        if plain and not any(token in lower for token in self.added):
+            text = lower
+        return SPACED.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
     def _encode(self, words: list[str]) -> dict[str, bytes]:
         return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, self.model.encode_batch_fast(words, add_special_tokens=False), strict=True)}
@@ -105,14 +116,18 @@ class WordIds:
             found |= {w: raw[a:b] for w, a, b in zip(part, cuts[:-1], cuts[1:], strict=True)}
         return found
 
+    def _unknown(self, words: set[str]) -> list[str]:
+        """Looks up ``words`` only; a difference of sets would go through all known words each time."""
+        return [w for w in words if w not in self.known]
+
     def learn(self, words: set[str]) -> None:
         """Make sure that ``known`` has these words."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        fresh = [w for w in words if w not in self.known]
-        split = {w: (m[1].lower() if m[1].isascii() else m[1], m[2]) for w in fresh if (m := LETTERS_SIGNS.fullmatch(w)) and m[1].isalpha()}
-        plain = self._encode_plain(list({letters for letters, _ in split.values()} - self.known.keys()))
-        other = self._encode(list(({w for w in fresh if w not in split} | {signs for _, signs in split.values()}) - self.known.keys()))
+        fresh = self._unknown(words)
+        split = {w: (letters, w[len(letters) :]) for w in fresh if (letters := w.rstrip(SIGNS)).isalpha()}
+        plain = self._encode_plain(self._unknown({letters for letters, _ in split.values()}))
+        other = self._encode(self._unknown({w for w in fresh if w not in split} | {signs for _, signs in split.values()}))
         self.known |= plain | other
         self.known |= {w: self.known[letters] + self.known[signs] for w, (letters, signs) in split.items()}
 
@@ -129,8 +144,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: s
 
     Returns the id, start, length, ids (32-bit little-endian), doc_tokens and the block, if any. A
     null text is an empty one, whose only token is ``end_id``. The tokenizer
-    has to end words at white space and between letters and signs, as those
-    with marked word ends do: texts are taken apart there.
+    has to ignore case and to end words at white space and between letters and
+    signs, as those with marked word ends do: texts are taken apart there.
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,8 +154,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: s
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
-                words = [_words(t) for t in part["text"]]
-                ids_of.learn({w for text in words for w in text})
+                words = [ids_of.words(t) for t in part["text"]]
+                ids_of.learn(set().union(*words))
                 rows = []
                 for doc, block, text in zip(part["id"], part["block"], words, strict=True):
                     ids = b"".join(map(ids_of.known.__getitem__, text)) + end
