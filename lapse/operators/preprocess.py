@@ -8,7 +8,8 @@ The fit reduces the training rows to bounded statistics (one median, mean
 and deviation per numeric input, one vocabulary per categorical input) with
 single aggregations; only these reach the driver. The transform is a single
 projection that builds the input vector with built-in expressions, so it
-runs on batches and streams alike and never leaves the JVM.
+runs on batches and streams alike and never leaves the JVM. It has one
+expression per input, however many values a dirty category has.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from lapse.contract import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from lapse.operators.quantiles import exact_quantiles
 
 
+def _one_hot(own, values):
+    return F.transform(values, lambda value: F.when(value == own, 1.0).otherwise(0.0))
+
+
 @dataclass
 class Preprocessing:
     numeric: tuple = NUMERIC_INPUTS
@@ -67,9 +72,12 @@ class Preprocessing:
             std = self.stds.get(n) or 1.0
             x = self.imputed(n)
             entries.append(((x - F.lit(mean)) / F.lit(std)) if mean is not None else x)
-        for f, v, _ in self.slots:
-            entries.append(F.when(self.imputed(f) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)))
-        return F.array(*[F.coalesce(e.cast("double"), F.lit(0.0)) if i >= len(self.numeric) else e.cast("double") for i, e in enumerate(entries)])
+        blocks = [F.array(*[e.cast("double") for e in entries])]
+        for f in self.categorical:
+            values = self.vocabulary.get(f)
+            if values:  # one literal that Spark parses once, when it plans
+                blocks.append(_one_hot(self.imputed(f), F.from_json(F.lit(json.dumps(values)), "array<string>")))
+        return F.concat(*blocks)
 
     def transform(self, df: DataFrame, keep=("customerID", "split")) -> DataFrame:
         keep = [k for k in keep if k in df.columns]

@@ -5,7 +5,8 @@ The store is two Parquet tables in one folder: ``source_registry`` (keyed
 by file digest) and ``predictions`` (keyed by customer id). A load appends
 only rows whose key is absent (a left anti join against the stored keys),
 registry first, so earlier rows never change and a repeated load adds
-nothing. Parquet has no multi-table transaction: one writer per store is
+nothing. Predictions lie in folders by a hash of their key, and a load reads
+only the folders that its own keys belong to. Parquet has no multi-table transaction: one writer per store is
 assumed.
 """
 
@@ -15,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PREDICTION_COLUMNS = (
     "customer_id",
@@ -26,7 +28,13 @@ PREDICTION_COLUMNS = (
     "threshold",
     "predicted_at",
 )
+PREDICTION_SCHEMA = (
+    "customer_id string, churn_prob decimal(8,6), churn_class string, model string, model_version string, "
+    "source_sha256 string, threshold decimal(4,2), predicted_at timestamp, bucket int"
+)
 MAX_ID_LENGTH = 20
+#: Folders that the predictions of a store are dealt over. Stores on disk depend on it.
+BUCKETS = 64
 
 
 def prediction_records(
@@ -122,6 +130,11 @@ def verify_store(store: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def with_bucket(predictions: DataFrame) -> DataFrame:
+    """Add the number of the folder that each customer's prediction belongs to."""
+    return predictions.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).cast("int"))
+
+
 class PredictionStore:
     """An append-only prediction store in a shared folder."""
 
@@ -140,10 +153,22 @@ class PredictionStore:
     def initialise(self, predictions: DataFrame, registry: DataFrame) -> None:
         """Create the store from existing tables (first use only)."""
         registry.select("sha256", "path", "rows", "registered_at").write.mode("errorifexists").parquet(self.registry_path)
-        predictions.select(*PREDICTION_COLUMNS).write.mode("errorifexists").parquet(self.predictions_path)
+        self._write(predictions, "errorifexists")
+
+    def _write(self, predictions: DataFrame, mode: str) -> None:
+        rows = with_bucket(predictions.select(*PREDICTION_COLUMNS)).to(StructType.fromDDL(PREDICTION_SCHEMA))
+        rows.repartition("bucket").write.mode(mode).partitionBy("bucket").parquet(self.predictions_path)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(PREDICTION_SCHEMA).parquet(self.predictions_path)
 
     def predictions(self) -> DataFrame:
-        return self.spark.read.parquet(self.predictions_path)
+        return self._stored().select(*PREDICTION_COLUMNS)
+
+    def stored_beside(self, offered: DataFrame) -> DataFrame:
+        """Predictions in the folders that the customers of ``offered`` belong to; no other folder is read."""
+        buckets = [r["bucket"] for r in with_bucket(offered.select("customer_id")).select("bucket").distinct().collect()]  # BUCKETS at most
+        return self._stored().where(F.col("bucket").isin(buckets)).select(*PREDICTION_COLUMNS)
 
     def registry(self) -> DataFrame:
         return self.spark.read.parquet(self.registry_path)
@@ -158,8 +183,8 @@ class PredictionStore:
         registry = self.registry()
         new_source = registry_after(registry, digest, path, records.count()).join(registry.select("sha256"), "sha256", "left_anti")
         new_source.write.mode("append").parquet(self.registry_path)
-        fresh = new_predictions(self.predictions(), offered).checkpoint(eager=True)
+        fresh = new_predictions(self.stored_beside(offered), offered).checkpoint(eager=True)
         n_new = fresh.count()
         if n_new:
-            fresh.write.mode("append").parquet(self.predictions_path)
+            self._write(fresh, "append")
         return {"offered": n_offered, "inserted": n_new}
