@@ -8,10 +8,13 @@ fraction to break ties. Because the ranks of one shingle differ in all slots,
 the signature varies less than independent hashes would, and no rank beyond
 the largest one kept needs to be looked at, so long texts stop after a few.
 
-Sets that agree in any band of their signatures belong to one family. Inside
-a family every pair of different sets is compared, in blocks of bounded size:
-first by signature, with a margin of six standard deviations, then by the
-full sets. What a task returns is a spanning forest of the links it found.
+Sets that agree in any band of their signatures belong to one family. It is
+dealt over blocks of bounded size. The sets of a block are compared with each
+other and with the head of the family, which joins most large families at
+once. Only sets that this leaves apart from the head then meet the other
+blocks, so a large group of near copies costs no more than its rows. Sets are
+compared by signature, with a margin of six standard deviations, and then in
+full. What a task returns is a spanning forest of the links it found.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from lapse.llm.components import components
-from lapse.llm.spread import keep
+from lapse.llm.spread import keep, with_groups
 from lapse.sources.tables import read_table
 
 #: Bands and rows per band: sets of similarity 0.8 share no band once in 130,000 times.
@@ -86,13 +89,13 @@ def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _forest(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join what is linked: between the two sides, or on the only one."""
+def _forest(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, known: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join what is linked, between the two sides or on the only one, and not ``known`` to be joined."""
     marks = np.array([signature(s) for s in sets]).astype(np.uint16)
     sizes = np.array([len(s) for s in sets])
     share = percent / 100
     margin = share - 6 * (share * (1 - share) / SLOTS) ** 0.5
-    root, links = np.arange(len(ids)), []
+    root, links = known.copy(), []
     for i in range(len(ids)):
         others = np.arange(i + 1, len(ids))
         if side.any() and not side.all():
@@ -131,34 +134,49 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     sketched = keep(source.mapInPandas(sketch, "id long, n_shingles long, set_key binary, bands array<long>"))
     usable = sketched.where("id is not null and set_key is not null")
-    firsts = keep(usable.groupBy("set_key").agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands")))
+    firsts = keep(usable.groupBy("set_key").agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"), F.count("*").alias("n")))
 
     banded = firsts.select("first", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    families = components(banded.join(heads, "band").select("first", "head"), "first", "head")
-
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (
-        families.join(blocks, "component")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.col("node").alias("id"), "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own")
-    )
+    heads = banded.groupBy("band").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1")
+    families = components(with_groups(banded, heads, "band", "inner").select("first", "head"), "first", "head").withColumnRenamed("node", "id")
 
-    def verify(group: pd.DataFrame) -> pd.DataFrame:
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("id").sort_values("id")
         sets = [shingles(t, words) for t in group["text"]]
         side = (group["own"] == group["high"]).to_numpy()
-        links = _forest(group["id"].to_numpy(), sets, side, percent)
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    # One text per set is enough; of rows that repeat an id with another text, the set's own is taken.
-    links = source.join(dealt, "id").groupBy("component", "low", "high").applyInPandas(verify, "a long, b long")
+        links = _forest(group["id"].to_numpy(), sets, side, group["known"].to_numpy(), percent)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64").assign(large=bool(group["large"].any()))
+
+    def compared(dealt: DataFrame) -> DataFrame:
+        # One text per set is enough.
+        return keep(source.join(dealt, "id").groupBy("component", "low", "high").applyInPandas(compare, "a long, b long, large boolean"))
+
+    sizes = keep(families.groupBy("component").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    placed = with_groups(families, sizes, "component", "inner").withColumn("large", F.col("blocks") > 1)
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    large = sizes.where("blocks > 1")
+    everywhere = large.select(F.col("component").alias("id"), "component", F.lit(True).alias("large"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("own"))
+    inside = placed.select("id", "component", "large", block.alias("own")).unionByName(everywhere)
+    links = compared(inside.select("*", F.col("own").alias("low"), F.col("own").alias("high"), F.col("id").alias("known")))
+
+    if not large.isEmpty():
+        # The head has the smallest id of its family, so what is joined with it has the family's name.
+        joined = components(links.where("large")).select(F.col("node").alias("id"), F.col("component").alias("known"))
+        members = keep(placed.where("large").select("id", "component").join(joined, "id", "left").withColumn("known", F.coalesce("known", "id")))
+        apart = F.col("known") != F.col("component")
+        counts = members.groupBy("component").agg(
+            F.count("*").alias("n"), F.ceil(F.count_if(~apart) / BLOCK).alias("near"), F.ceil(F.count_if(apart) / BLOCK).alias("far")
+        )
+        own = F.when(apart, F.col("near") + F.pmod(F.xxhash64("id"), F.col("far"))).otherwise(F.pmod(F.xxhash64("id"), F.col("near")))
+        met = F.sequence(F.when(apart, F.lit(0)).otherwise(F.col("near")), F.col("near") + F.col("far") - 1)
+        across = with_groups(members, counts.where("far > 0"), "component", "inner").withColumn("own", own).withColumn("other", F.explode(met))
+        links = links.unionByName(compared(across.select(
+            "id", "component", "known", "own", F.lit(True).alias("large"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+        )))
     linked = components(links).withColumnsRenamed({"node": "first", "component": "top"})
 
-    grouped = firsts.select("set_key", "first").join(linked, "first", "left").select("set_key", F.coalesce("top", "first").alias("top"))
-    return sketched.select("id", "n_shingles", "set_key").join(grouped, "set_key", "left").select(
+    grouped = firsts.select("set_key", "first", "n").join(linked, "first", "left").select("set_key", F.coalesce("top", "first").alias("top"), "n")
+    return with_groups(sketched.select("id", "n_shingles", "set_key"), grouped, "set_key").select(
         F.col("id").alias(id_col),
         "n_shingles",
         F.coalesce("top", "id").alias("component_id"),

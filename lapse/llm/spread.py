@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from lapse.session import ensure_checkpoint_dir
 
+#: A key is common if it has more than one in so many rows. So there are fewer common keys than this.
+COMMON = 1000
+
 
 def keep(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared checkpoint folder, and go on from there."""
@@ -45,3 +48,17 @@ def running(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Co
     placed = dealt.join(offsets, [*keys, "_part"])
     columns = {n: F.col(f"_from_{n}") + F.coalesce(F.sum(c).over(before), F.lit(0)) for n, c in sums.items()}
     return placed.withColumns(columns).drop("_place", "_part", *(f"_from_{n}" for n in sums))
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` with ``groups``, which has a row per key and in ``n`` how many rows have it.
+
+    Rows of common keys stay where they are, as what belongs to these keys is
+    broadcast; the others are shuffled by key. ``rows`` is read twice, so keep
+    it first when it is costly. ``n`` is not in the result.
+    """
+    groups = keep(groups)
+    least = (groups.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common, rare = (groups.where(c).drop("n") for c in (F.col("n") > least, F.col("n") <= least))
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(common), key).unionByName(others.join(rare, key, how))

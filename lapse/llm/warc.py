@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapse.llm.spread import with_groups
 from lapse.session import run_dir
 from lapse.sources.tables import read_table
 
@@ -69,7 +70,7 @@ def archive(pages: DataFrame, dictionary: bytes = b"") -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     shared = pages.where(F.octet_length("payload") >= SHORTEST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    marked = pages.join(shared.where("n > 1").drop("n"), "digest", "left").withColumn("refers_to", F.when(F.col("first") != F.coalesce("page_id", F.lit(-1)), F.col("first")))
+    marked = with_groups(pages, shared.where("n > 1"), "digest").withColumn("refers_to", F.when(F.col("first") != F.coalesce("page_id", F.lit(-1)), F.col("first")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
