@@ -139,17 +139,22 @@ def word_ids(tokenizer: str) -> WordIds:
     return WordIds(tokenizer)
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: str = "doc_id", text_col: str = "text", block_col: str | None = None) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: str = "doc_id", text_col: str = "text", block_col: str | None = None, id_type: str = "<u4") -> DataFrame:
     """Token ids of every whole text and ``end_id``, cut into pieces of at most ``limit``.
 
-    Returns the id, start, length, ids (32-bit little-endian), doc_tokens and the block, if any. A
+    Returns the id, start, length, ids (numbers of ``id_type``, by default little-endian with
+    32 bits), doc_tokens and the block, if any. Types too small for the vocabulary are refused. A
     null text is an empty one, whose only token is ``end_id``. The tokenizer
     has to ignore case and to end words at white space and between letters and
     signs, as those with marked word ends do: texts are taken apart there.
     """
 
+    size = np.dtype(id_type).itemsize
+
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_of = word_ids(tokenizer)
+        if max(end_id, len(ids_of.ends) - 1) > np.iinfo(id_type).max:
+            raise ValueError(f"the tokenizer has ids that don't fit {id_type}")
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 256):
@@ -159,7 +164,10 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, limit: int, id_col: s
                 rows = []
                 for doc, block, text in zip(part["id"], part["block"], words, strict=True):
                     ids = b"".join(map(ids_of.known.__getitem__, text)) + end
-                    rows += [(doc, k // 4, len(ids[k : k + 4 * limit]) // 4, ids[k : k + 4 * limit], len(ids) // 4, block) for k in range(0, len(ids), 4 * limit)]
+                    if id_type != "<u4":
+                        ids = np.frombuffer(ids, "<u4").astype(id_type).tobytes()
+                    cuts = [(k, ids[k : k + size * limit]) for k in range(0, len(ids), size * limit)]
+                    rows += [(doc, k // size, len(cut) // size, cut, len(ids) // size, block) for k, cut in cuts]
                 yield pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "block"]).astype({"id": "Int64"})
 
     block = F.col(block_col).cast("long") if block_col else F.lit(0).cast("long")
