@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lapse.llm.mixing import in_order, mix
 from lapse.llm.near_duplicates import near_duplicates
-from lapse.llm.packing import pack_texts
+from lapse.llm.packing import pack, tokenize
 from lapse.llm.secrets import find_secrets
 from lapse.llm.toxicity import fit, labelled_documents, toxicity
 from lapse.session import run_dir
@@ -79,8 +79,13 @@ def in_blocks(docs: DataFrame, most: int = 32, least: int = 200) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4096 tokens, which keep the training order block by block."""
-    return pack_texts(in_blocks(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, 4096, "block").drop("block")
+    """The token ids of each piece of each document, and where it lies in sequences of 4096 tokens.
+
+    Sequences keep the training order block by block. ``ids`` holds 16-bit
+    little-endian numbers, so a sequence is its pieces' ids in the order of ``offset``.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(tokenize(in_blocks(docs), tokenizer, 2, 4096, block_col="block", id_type="<u2"), 4096, block_col="block").drop("block")
 
 
 STAGES = [
