@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.llm.spread import keep
+from lapse.llm.spread import written
 
 
 def _undirected(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -21,14 +21,14 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     number of links left at least halves in practice, and no task needs more
     than its share of them. Nodes without a link to another node are absent.
     """
-    edges = keep(_undirected(links, a, b))
+    edges = written(_undirected(links, a, b))
     labels = None
     while labels is None or not edges.isEmpty():
         ends = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).union(edges.select("b", "a"))
-        up = keep(ends.groupBy("node").agg(F.min("near").alias("near")).select("node", F.least("node", "near").alias("up")))
+        up = written(ends.groupBy("node").agg(F.min("near").alias("near")).select("node", F.least("node", "near").alias("up")))
         while True:
             above = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
-            up = keep(up.join(above, "up").select("node", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved")))
+            up = written(up.join(above, "up").select("node", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved")))
             moved = not up.where("moved").isEmpty()
             up = up.drop("moved")
             if not moved:
@@ -37,10 +37,10 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             labels = up
         else:
             over = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
-            labels = keep(labels.join(over, "up", "left").select("node", F.coalesce("top", "up").alias("up")))
+            labels = written(labels.join(over, "up", "left").select("node", F.coalesce("top", "up").alias("up")))
         tops = up.select(F.col("node"), F.col("up"))
         contracted = (
             edges.join(tops.toDF("a", "top_a"), "a").join(tops.toDF("b", "top_b"), "b").select("top_a", "top_b")
         )
-        edges = keep(_undirected(contracted, "top_a", "top_b"))
+        edges = written(_undirected(contracted, "top_a", "top_b"))
     return labels.toDF("node", "component")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapse.session import ensure_checkpoint_dir
+from lapse.session import ensure_checkpoint_dir, run_dir
 
 #: A key is common if it has more than one in so many rows. So there are fewer common keys than this.
 COMMON = 1000
@@ -24,6 +24,18 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared working folder, for loops that join their own results.
+
+    Checkpoints keep Spark's estimate of their size, which every join multiplies.
+    After some rounds it has so many digits that planning takes minutes.
+    A written table has its real size.
+    """
+    path = run_dir(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parts(spark: SparkSession) -> int:
     """Over how many parts a group is dealt: the partitions of a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

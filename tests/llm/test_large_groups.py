@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapse.llm import near_duplicates as near
+from lapse.llm.components import components
 from lapse.llm.spread import with_groups
 from lapse.llm.warc import archive, read_archives
 
@@ -48,3 +49,9 @@ def test_empty_tables(spark):
     assert near.near_duplicates(docs).collect() == []
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(archive(pages)).collect() == []
+
+
+def test_long_chains_of_links_are_one_component(spark):
+    ids = random.Random(1).sample(range(10**6), 3000)
+    found = components(spark.createDataFrame(list(zip(ids, ids[1:], strict=False)), "a long, b long")).collect()
+    assert {r["node"] for r in found} == set(ids) and {r["component"] for r in found} == {min(ids)}
