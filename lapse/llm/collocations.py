@@ -30,7 +30,9 @@ from lapse.sources.tables import read_table
 #: Words along each side of a tile, and pairs in a tile that make a dense array worth its zeros.
 SIDE, DENSE = 1024, 1024 * 1024 // 32
 #: Bytes of text that are counted together.
-TOGETHER = 32_000_000
+TOGETHER = 8_000_000
+#: Phrases that are written out as text together.
+WRITTEN = 50_000
 #: Stands for the end of a piece; no UTF-8 text has this byte.
 END = 0xFF
 _ENDS = bytes(END if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
@@ -113,8 +115,9 @@ def _count_words(docs: DataFrame) -> DataFrame:
             found, at = read_words(texts)
             n = np.bincount(at[at >= 0], minlength=len(found))
             held = np.flatnonzero(n)
-            words = [w.decode("utf-8", "surrogatepass") for w in found.take(pa.array(held)).to_pylist()]
-            yield pd.DataFrame({"lang": lang, "phrase": words, "n": n[held]})
+            for part in (held[k : k + WRITTEN] for k in range(0, len(held), WRITTEN)):
+                words = [w.decode("utf-8", "surrogatepass") for w in found.take(pa.array(part)).to_pylist()]
+                yield pd.DataFrame({"lang": lang, "phrase": words, "n": n[part]})
 
     return docs.mapInPandas(counted, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
@@ -147,9 +150,11 @@ def _count_phrases(docs: DataFrame, size: int, ranked: Ranked, least: int) -> Da
                 for k in range(1, size):
                     code = np.unique(code, return_inverse=True)[1] * len(found) + at[begins + k]
                 _, first, n = np.unique(code, return_index=True, return_counts=True)
-                columns = [found.take(pa.array(at[begins[first] + k])).to_pylist() for k in range(size)]
-                rare = [b" ".join(words).decode("utf-8", "surrogatepass") for words in zip(*columns, strict=True)]
-                yield pd.DataFrame({"pair": None, "lang": lang, "phrase": rare, "n": n}).astype({"pair": "Int64"})
+                for k in range(0, len(first), WRITTEN):
+                    places = begins[first[k : k + WRITTEN]]
+                    columns = [found.take(pa.array(at[places + j])).to_pylist() for j in range(size)]
+                    rare = [b" ".join(words).decode("utf-8", "surrogatepass") for words in zip(*columns, strict=True)]
+                    yield pd.DataFrame({"pair": None, "lang": lang, "phrase": rare, "n": n[k : k + WRITTEN]}).astype({"pair": "Int64"})
 
     found = docs.mapInPandas(counted, "pair long, lang string, phrase string, n long")
     keys = ["pair"] if ranked.whole else ["pair", "lang", "phrase"]
