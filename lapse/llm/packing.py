@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lapse.llm.spread import keep, running
+from lapse.session import smaller_batches
 from lapse.sources.tables import read_table
 
-#: Words whose ids a task remembers before it starts to remember anew.
-REMEMBERED = 1_000_000
+#: Words whose ids a task remembers before it starts to remember anew, and documents that it gets at a time.
+REMEMBERED, BATCH = 500_000, 2_000
 #: ASCII signs that may follow the letters of a word: all but the apostrophe, which the tokenizer takes apart.
 SIGNS = string.punctuation.replace("'", "")
 
@@ -183,7 +184,8 @@ def pack(pieces: DataFrame, limit: int, id_col: str = "doc_id", block_col: str |
     gaps. Other columns of ``pieces`` stay. Rows may repeat. Blocks, numbered
     from 0, share no sequence, and those of earlier blocks come first.
     """
-    pieces, base = keep(pieces), limit + 1
+    with smaller_batches(pieces.sparkSession, BATCH):  # the pieces are often made from whole texts here
+        pieces, base = keep(pieces), limit + 1
     kind = F.col(block_col) * base + F.col("length") if block_col else F.col("length")  # block and length in one number
     histogram = {r["kind"]: r["n"] for r in pieces.groupBy(kind.alias("kind")).agg(F.count("*").alias("n")).collect()}  # a row per block and length at most
     taken, sequence, spans = dict.fromkeys(histogram, 0), 0, []
